@@ -118,3 +118,51 @@ def fit_points_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
              "inquiry_cnt_6m", "age", "fraud_flag", "debt_ratio", "util_rate"]
     card, *_ = scorecard.fit_logistic_scorecard(train, feats, TARGET, 10, 0.02, 600.0, 20.0)
     return card
+
+
+_CURRENT = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
+   FROM applications) WHERE rn = 1)"""
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+_DEBT_RATIO = f"({_num('total_debt')} / nullif({_num('income')} + 1, 0))"
+_UTIL_RATE = f"({_num('used_limit')} / nullif({_num('credit_limit')} + 1, 0))"
+_DECILES = "[0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]"
+
+
+def _long_sql(cols: dict[str, str], extra: str = "") -> str:
+    return "\n  UNION ALL ".join(f"SELECT '{name}' AS variable, {expr} AS x{extra} FROM m" for name, expr in cols.items())
+
+
+_BIN_EDGES = f"""e AS (SELECT variable, list_sort(list_distinct(quantile_cont(x, {_DECILES}))) AS edges
+   FROM v WHERE x IS NOT NULL GROUP BY variable),
+bins AS (SELECT e.variable, e.edges, g.bin FROM e, LATERAL (SELECT unnest(range(1, greatest(len(e.edges) - 1, 1) + 1)) AS bin) g),
+hit AS (SELECT v.*, 1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda t: t < v.x)) AS bin
+   FROM v JOIN e USING (variable) WHERE v.x IS NOT NULL)"""
+_LO = "CASE WHEN len(bins.edges) = 1 THEN bins.edges[1] ELSE bins.edges[bins.bin] END"
+_HI = "CASE WHEN len(bins.edges) = 1 THEN bins.edges[1] ELSE bins.edges[bins.bin + 1] END"
+
+#: DuckDB: row counts per decile bin of each profiled mart column.
+QUANTILE_BINS_SQL = f"""
+WITH m AS {_CURRENT},
+v AS ({_long_sql({c: _num(c) for c in PROFILED})}),
+{_BIN_EDGES},
+c AS (SELECT variable, bin, count(*) AS n FROM hit GROUP BY ALL)
+SELECT bins.variable AS column_name, CAST(bins.bin AS INTEGER) AS bin, {_LO} AS lo, {_HI} AS hi, coalesce(c.n, 0) AS n
+FROM bins LEFT JOIN c USING (variable, bin)"""
+
+#: DuckDB: WOE and IV per decile bin of each variable over mature current applications.
+WOE_BY_DECILE_SQL = f"""
+WITH m AS (SELECT * FROM {_CURRENT} WHERE default_yn IS NOT NULL),
+v AS ({_long_sql({**{c: _num(c) for c in PROFILED}, "debt_ratio": _DEBT_RATIO, "util_rate": _UTIL_RATE}, ", default_yn AS y")}),
+{_BIN_EDGES},
+c AS (SELECT variable, bin, count(*) AS n, count(*) FILTER (WHERE y = 0) AS good, count(*) FILTER (WHERE y = 1) AS bad
+   FROM hit GROUP BY ALL),
+s AS (SELECT *, good / sum(good) OVER (PARTITION BY variable) AS gs, bad / sum(bad) OVER (PARTITION BY variable) AS bs FROM c)
+SELECT bins.variable, CAST(bins.bin AS INTEGER) AS bin, {_LO} AS lo, {_HI} AS hi, n, good, bad, bad / n AS bad_rate,
+  CASE WHEN good > 0 AND bad > 0 THEN ln(gs / bs) ELSE 0 END AS woe,
+  CASE WHEN good > 0 AND bad > 0 THEN (gs - bs) * ln(gs / bs) ELSE 0 END AS iv
+FROM bins JOIN s USING (variable, bin)"""
