@@ -249,7 +249,7 @@ def _piecewise(x, boundaries, predictions):
 
 
 def _gbt(**kw) -> GBTClassifier:
-    params = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
+    params = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
     params.update(kw)
     return GBTClassifier(**params)
 
