@@ -158,8 +158,8 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9
     for i, (a, b) in enumerate(pairs):
         x, y = nan_to_null(F.col(a).cast("double")), nan_to_null(F.col(b).cast("double"))
         both = x.isNotNull() & y.isNotNull()
-        xm, ym = F.when(both, x), F.when(both, y)
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(xm, ym).alias(f"r{i}")]
+        r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+        aggs += [F.count_if(both).alias(f"n{i}"), r.alias(f"r{i}")]
     row = df.agg(*aggs).collect()[0]
     rows = []
     for i, (a, b) in enumerate(pairs):
@@ -225,22 +225,22 @@ def target_separation(df: DataFrame, cols: Sequence[str], target: str) -> DataFr
         F.sum(F.when(F.col("_y") == 1, F.col("value"))).alias("bs"),
     )
     totals = counts.groupBy("column_name").agg(
-        F.sum("g").alias("G"), F.sum("b").alias("B"), F.sum("gs").alias("GS"), F.sum("bs").alias("BS")
-    ).where((F.col("G") > 0) & (F.col("B") > 0))
+        F.sum("g").alias("tot_good"), F.sum("b").alias("tot_bad"), F.sum("gs").alias("sum_good"), F.sum("bs").alias("sum_bad")
+    ).where((F.col("tot_good") > 0) & (F.col("tot_bad") > 0))
     cum = running_totals(counts, ["column_name"], "value", ["g", "b"])
     gaps = cum.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(
-        F.max(F.abs(F.col("cum_g") / F.col("G") - F.col("cum_b") / F.col("B"))).alias("ks")
+        F.max(F.abs(F.col("cum_g") / F.col("tot_good") - F.col("cum_b") / F.col("tot_bad"))).alias("ks")
     )
     out = totals.join(gaps, "column_name")
-    en = F.col("G") * F.col("B") / (F.col("G") + F.col("B"))
+    en = F.col("tot_good") * F.col("tot_bad") / (F.col("tot_good") + F.col("tot_bad"))
     return out.select(
         "column_name",
         "ks",
         kolmogorov_sf(F.sqrt(en) * F.col("ks")).alias("p_value"),
-        (F.col("GS") / F.col("G")).alias("good_mean"),
-        (F.col("BS") / F.col("B")).alias("bad_mean"),
-        F.col("G").cast("long").alias("n_good"),
-        F.col("B").cast("long").alias("n_bad"),
+        (F.col("sum_good") / F.col("tot_good")).alias("good_mean"),
+        (F.col("sum_bad") / F.col("tot_bad")).alias("bad_mean"),
+        F.col("tot_good").cast("long").alias("n_good"),
+        F.col("tot_bad").cast("long").alias("n_bad"),
     )
 
 
