@@ -317,3 +317,51 @@ def http_export_batches(spark: SparkSession, data_dir: str, batch_size: int = 10
         "app_id", "cust_id", "product", "requested_amount", "applied_at", "default_yn"
     )
     return json_batches(mart, [F.col("app_id")], batch_size)
+
+
+_NUM = "CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE {c} END"
+
+#: DuckDB: current record per application with the input rows and distinct loads of its key.
+RESOLVE_VERSIONS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn,
+                  count(*) OVER (PARTITION BY app_id) AS n_rows,
+                  count(DISTINCT loaded_at) OVER (PARTITION BY app_id) AS n_versions
+           FROM applications)
+SELECT app_id, cust_id, applied_at, base_dt, loaded_at, {_NUM.format(c="income")} AS income, default_yn, n_rows, n_versions
+FROM r WHERE rn = 1"""
+
+#: DuckDB: volume, amount and default rate per referring partner and product.
+PARTNER_VOLUME_SQL = """
+WITH m AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
+           FROM applications) WHERE rn = 1)
+SELECT m.partner_id, CASE WHEN m.partner_id IS NULL THEN 'DIRECT' ELSE p.partner_code END AS partner_code, m.product,
+       count(*) AS n_apps, sum(CASE WHEN isnan(requested_amount) THEN NULL ELSE requested_amount END) AS total_requested,
+       count(default_yn) AS n_mature, avg(default_yn) AS default_rate
+FROM m LEFT JOIN partners p ON m.partner_id = p.partner_id
+GROUP BY m.partner_id, p.partner_code, m.product"""
+
+#: DuckDB: latest report per customer and normalized month with the distinct rows of the key.
+LATEST_ACCOUNT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM account_months),
+k AS (SELECT *, replace(yymm, '-', '') AS month FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY cust_id, month ORDER BY reported_at DESC, overdue_days DESC, used_limit DESC) AS rn,
+             count(*) OVER (PARTITION BY cust_id, month) AS n_versions FROM k)
+SELECT cust_id, month, CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+       CASE WHEN isnan(total_debt) THEN NULL ELSE total_debt END AS total_debt,
+       CASE WHEN isnan(used_limit) THEN NULL ELSE used_limit END AS used_limit,
+       CASE WHEN isnan(credit_limit) THEN NULL ELSE credit_limit END AS credit_limit,
+       overdue_days, default_yn, reported_at, n_versions
+FROM r WHERE rn = 1"""
+
+#: DuckDB: behavioural features per borrower.
+CUSTOMER_FEATURES_SQL = f"""
+WITH s AS ({LATEST_ACCOUNT_SQL}),
+a AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
+      FROM applications) WHERE rn = 1),
+sm AS (SELECT cust_id, count(*) AS n_months, max(overdue_days) AS max_overdue,
+              avg(CASE WHEN credit_limit > 0 AND used_limit IS NOT NULL THEN used_limit / credit_limit END) AS mean_util,
+              max(month) AS last_month FROM s GROUP BY cust_id),
+am AS (SELECT cust_id, count(*) AS n_apps, count(*) FILTER (WHERE fraud_flag = 1) AS n_fraud FROM a GROUP BY cust_id)
+SELECT b.cust_id, coalesce(sm.n_months, 0) AS n_months, sm.max_overdue, sm.mean_util, sm.last_month,
+       coalesce(am.n_apps, 0) AS n_apps, coalesce(am.n_fraud, 0) AS n_fraud
+FROM borrowers b LEFT JOIN sm USING (cust_id) LEFT JOIN am USING (cust_id)"""

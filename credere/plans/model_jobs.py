@@ -423,7 +423,7 @@ def random_search(spark: SparkSession, data_dir: str, n_trials: int = 50, max_ru
 
 
 #: Search space of boosted trees: an ascending numeric pair is a range, other lists are choices.
-GAP_SEARCH_SPACE = {"maxDepth": [2, 6], "stepSize": [0.03, 0.3], "maxIter": [20, 50, 80], "subsamplingRate": [0.6, 1.0]}
+GAP_SEARCH_SPACE = {"maxDepth": [2, 5], "stepSize": [0.05, 0.3], "maxIter": [10, 20, 40], "subsamplingRate": [0.6, 1.0]}
 
 
 def _sample_space(space, rng):
@@ -439,7 +439,7 @@ def _sample_space(space, rng):
     return out
 
 
-def gap_penalized_tuning(spark: SparkSession, data_dir: str, n_trials: int = 10, seed: int = 42) -> DataFrame:
+def gap_penalized_tuning(spark: SparkSession, data_dir: str, n_trials: int = 6, seed: int = 42) -> DataFrame:
     """Boosted trees tuned with loss ``min(max(1 - val_auc + 5 * max(0, dev_auc - val_auc), 0), 10)``;
     the three lowest-loss models blended on a 0.1 weight grid summing to 1, the blend with the best
     validation AUC winning. Blends are scored by exploding each row's blend scores (no join)."""

@@ -124,3 +124,39 @@ def utilization_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~undefined & ((util < 0) | (util > 1))).alias("n_out"),
     )
     return row.select("n_rows", "n_undefined", "n_out", ((F.col("n_undefined") + F.col("n_out")) == 0).alias("ok"))
+
+
+#: DuckDB: NULL (and NaN) count, rate and warning flag of every application column.
+def missing_sql(columns: list[str], doubles: set[str]) -> str:
+    parts = []
+    for c in columns:
+        test = f"({c} IS NULL OR isnan({c}))" if c in doubles else f"{c} IS NULL"
+        parts.append(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {test}) AS nulls, count(*) AS n FROM applications")
+    body = "\n UNION ALL ".join(parts)
+    return f"SELECT column_name, nulls, nulls / n AS rate, nulls / n > 0.3 AS warn FROM ({body})"
+
+
+#: DuckDB: top ten stored values per categorical column with their share of non-NULL values.
+CATEGORY_FREQUENCIES_SQL = """
+WITH v AS (SELECT 'channel' AS column_name, channel AS value FROM applications
+           UNION ALL SELECT 'product', product FROM applications
+           UNION ALL SELECT 'crif_grade', crif_grade FROM applications),
+c AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank,
+             n / sum(n) OVER (PARTITION BY column_name) AS share FROM c)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, n, share FROM r WHERE rank <= 10"""
+
+
+def describe_sql(columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        x = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+        q = ", ".join(f"quantile_cont({x}, {p}) AS p{int(round(p * 100)):02d}" for p in (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99))
+        parts.append(
+            f"SELECT '{c}' AS column_name, count({x}) AS n, avg({x}) AS mean, stddev_samp({x}) AS sd, min({x}) AS min, max({x}) AS max, {q} FROM applications"
+        )
+    return "\n UNION ALL ".join(parts)
+
+
+#: DuckDB: summary statistics of each numeric application column.
+DESCRIBE_SQL = describe_sql(NUMERIC)
