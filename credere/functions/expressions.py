@@ -94,3 +94,14 @@ def pdo_score(p: str | Column, pdo: float = 20.0, anchor: float = 600.0) -> Colu
     """Points-to-double-odds score ``anchor - pdo / ln 2 * ln(p / (1 - p))``, half-even rounded."""
     pc = col_(p)
     return F.bround(F.lit(anchor) - F.lit(pdo / LN2) * F.ln(pc / (F.lit(1.0) - pc)), 0)
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col_(c))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(c: str | Column) -> Column:
+    """``yyyy-MM`` of a timestamp's UTC date."""
+    return F.date_format(utc_date(c), "yyyy-MM")

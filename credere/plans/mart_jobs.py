@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.functions.expressions import debt_ratio, nans_as_nulls, util_rate
+from credere.functions.expressions import debt_ratio, nans_as_nulls, utc_date, util_rate
 from credere.operators import combine, prepare, sampling
 from credere.operators.mart import current_applications
 from credere.operators.versions import latest_by_key
@@ -99,7 +99,7 @@ def incremental_load(spark: SparkSession, data_dir: str, target: str | None = No
     target = target or work_dir(spark, "application_load")
     table = incremental.apply_batches(spark, apps, "base_dt", target, _latest_record_merge, batches_per_commit, max_commits)
     table = nans_as_nulls(table)
-    month_start = F.trunc(F.to_date(F.col("applied_at")), "month")
+    month_start = F.trunc(utc_date("applied_at"), "month")
     return table.select(
         "app_id",
         "loaded_at",
@@ -121,7 +121,7 @@ def refresh_account_mart(spark: SparkSession, data_dir: str, target: str | None
     """Upsert monthly snapshot batches (one per UTC report date) keyed by customer and month:
     each batch replaces every row of its keys. Restartable through the ledger."""
     months = load_table(spark, data_dir, "account_months")
-    source = months.withColumn("_batch", F.to_date(F.col("reported_at")).cast("string"))
+    source = months.withColumn("_batch", utc_date("reported_at").cast("string"))
     target = target or work_dir(spark, "account_mart")
     table = incremental.apply_batches(spark, source, "_batch", target, _batch_replace_merge, batches_per_commit, max_commits)
     return table.select(*months.columns)
@@ -284,7 +284,7 @@ def export_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     mart = applications_mart(spark, data_dir, ratios=False)
     out = mart.select(
         F.col("app_id").cast("string").alias("application_no"),
-        F.date_format("applied_at", "yyyy-MM-dd").alias("applied_date"),
+        F.date_format(utc_date("applied_at"), "yyyy-MM-dd").alias("applied_date"),
         F.col("product").alias("product_code"),
         _plain_decimal("requested_amount").alias("amount"),
     )

@@ -7,6 +7,7 @@ the model.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import random
@@ -91,7 +92,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees with early stopping on 2024-01..03, balanced class weights and
     channel and product as categories; probabilities on the later test period."""
     mature = mature_mart(spark, data_dir)
-    es_start = F.lit("2024-01-01 00:00:00").cast("timestamp")
+    es_start = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
     fit_rows = mature.where(dev_flag()).withColumn("is_val", F.col("applied_at") >= es_start)
     test = mature.where(~dev_flag())
     w = M.balanced_weights(fit_rows.where(~F.col("is_val")), TARGET)
