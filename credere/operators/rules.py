@@ -100,6 +100,8 @@ def tree_rules(df: DataFrame, features: Sequence[str], target: str, work: str, m
     data = _tree_input(df, features, target)
     model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed, maxBins=64).fit(data)
     paths = tree_paths(model, features, work)
+    if not paths:
+        return [Rule(1, "TRUE")]
     return [Rule(i + 1, " AND ".join(p)) for i, p in enumerate(paths)]
 
 
@@ -114,6 +116,9 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule], target: str, by: str | Non
             F.count_if(h & (F.col(target) == 1)).alias(f"b{r.rule_id}"),
             F.count_if(h & (F.col(target) == 0)).alias(f"g{r.rule_id}"),
         ]
+    if not rules:
+        schema = (f"{by} string, " if by else "") + "rule_id int, total long, good long, bad long, bad_rate double, support double, lift double"
+        return df.sparkSession.createDataFrame([], schema)
     grouped = df.groupBy(by).agg(*aggs) if by else df.agg(*aggs)
     stack = ", ".join(f"{r.rule_id}, `t{r.rule_id}`, `g{r.rule_id}`, `b{r.rule_id}`" for r in rules)
     keep = [by] if by else []
