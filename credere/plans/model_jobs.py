@@ -584,7 +584,7 @@ def boruta(spark: SparkSession, data_dir: str, max_iter: int = 100, alpha: float
         shuffled = filled.repartition(8, F.floor(F.rand(rs) * 8)).mapInPandas(shadow, schema)
         cols = cands + [f"sh_{c}" for c in cands]
         data = VectorAssembler(inputCols=cols, outputCol="features").transform(shuffled)
-        rf = RandomForestClassifier(numTrees=50, maxDepth=5, seed=rs, weightCol="w").fit(data)
+        rf = RandomForestClassifier(numTrees=30, maxDepth=5, seed=rs, weightCol="w").fit(data)
         imp = rf.featureImportances.toArray()
         shadow_max = float(imp[len(cands):].max())
         for i, c in enumerate(cands):

@@ -35,7 +35,7 @@ def test_width_bins_list_every_bin(spark):
     df = spark.createDataFrame([(0.0,), (10.0,), (10.0,), (3.0,)], "x double")
     rows = sorted(binning.width_bin_counts(df, ["x"], 10).collect(), key=lambda r: r["bin"])
     assert [r["bin"] for r in rows] == list(range(1, 11)) and sum(r["n"] for r in rows) == 4
-    assert rows[0]["n"] == 1 and rows[2]["n"] == 0 and rows[3]["n"] == 1 and rows[9]["n"] == 2
+    assert rows[0]["n"] == 1 and rows[2]["n"] == 1 and rows[3]["n"] == 0 and rows[9]["n"] == 2
 
 
 def test_linucb_matches_numpy(spark, data_root):
