@@ -125,3 +125,22 @@ def first_seen_values(df: DataFrame, column: str, order_cols: Sequence[str], top
     counts = df.agg(*before).collect()[0]
     rows = [(i + 1, r["value"], int(counts[f"b{i}"]) + 1) for i, r in enumerate(firsts)]
     return df.sparkSession.createDataFrame(rows, "seq int, value string, first_pos long")
+
+
+def concat_files(spark, paths: Sequence[str]) -> DataFrame:
+    """UNION ALL of Parquet files or folders that share one schema."""
+    return spark.read.parquet(*paths)
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-k, not a full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+def snapshot(df: DataFrame, key: str, n: int = 100, method: str = "head", seed: int = 42) -> DataFrame:
+    """``n`` rows: the first by key (``head``) or a seeded sample (``sample``)."""
+    if method == "head":
+        return df.orderBy(F.col(key)).limit(n)
+    from credere.operators.sampling import sample
+
+    return sample(df, key, n, seed)

@@ -318,3 +318,16 @@ def validate(df: DataFrame, declared: Sequence[str]) -> DataFrame:
     distinct = df.distinct().count()
     rows.append(("duplicate_rows", None, total - distinct))
     return spark.createDataFrame(rows, "check string, item string, n long")
+
+
+def check_probability(df: DataFrame, prob_col: str = "prob") -> DataFrame:
+    """Rows whose probability is NULL, NaN or outside [0, 1]; a frame without the column has none."""
+    if prob_col not in df.columns:
+        return df.sparkSession.createDataFrame([(0, 0)], "n_rows long, n_invalid long")
+    p = F.col(prob_col).cast("double")
+    bad = p.isNull() | F.isnan(p) | (p < 0) | (p > 1)
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_invalid"))
+
+
+def row_count(df: DataFrame) -> int:
+    return df.count()
