@@ -52,3 +52,26 @@ def running_totals(
     out = keyed.join(offsets, [*groups, "_bucket"])
     out = out.withColumns({f"{prefix}{c}": F.col(f"_o_{c}") + F.sum(c).over(w) for c in sum_cols})
     return out.drop("_bucket", *[f"_o_{c}" for c in sum_cols])
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence,
+    k: int,
+    shard_col: str,
+    n_shards: int = 64,
+    rank_name: str = "rank",
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (a total order), with their rank.
+
+    Rows are first ranked within hash shards of ``shard_col``, keeping each shard's top ``k``;
+    the group's top ``k`` is always among those candidates, so the second ranking sees at most
+    ``k * n_shards`` rows per group however large the group is."""
+    groups = list(group_cols)
+    shard = F.pmod(F.hash(F.col(shard_col)), F.lit(n_shards))
+    first = Window.partitionBy(*groups, shard).orderBy(*order)
+    cands = df.withColumn("_shard", shard).withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    second = Window.partitionBy(*groups).orderBy(*order)
+    out = cands.drop("_shard", "_r").withColumn(rank_name, F.row_number().over(second))
+    return out.where(F.col(rank_name) <= k)

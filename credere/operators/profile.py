@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credere.functions.expressions import nan_to_null
-from credere.functions.prefix import running_totals
+from credere.functions.prefix import running_totals, top_k_per_group
 from credere.functions.quantiles import exact_quantiles, long_values
 
 PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -135,14 +135,10 @@ def category_frequencies(df: DataFrame, cols: Sequence[str], top_n: int = 10) ->
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
     long = df.select(F.explode(F.array(*structs)).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name")
-    ranked = counts.withColumns(
-        {
-            "rank": F.row_number().over(w.orderBy(F.desc("n"), F.asc("value"))),
-            "share": F.col("n") / F.sum("n").over(w),
-        }
-    )
-    return ranked.where(F.col("rank") <= top_n).select("column_name", "rank", "value", "n", "share")
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
+    top = top_k_per_group(counts, ["column_name"], [F.desc("n"), F.asc("value")], top_n, "value")
+    ranked = top.join(F.broadcast(totals), "column_name").withColumn("share", F.col("n") / F.col("_total"))
+    return ranked.select("column_name", F.col("rank").cast("int"), "value", "n", "share")
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:
@@ -265,10 +261,9 @@ def variable_profile(df: DataFrame) -> DataFrame:
     # Per-value counts once; distinct counts and top values both come from this table.
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    top = counts.where(F.col("column_name").isin(other)).withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "column_name", F.col("value").alias("top_value"), F.col("n").alias("top_n")
-    )
+    top = top_k_per_group(
+        counts.where(F.col("column_name").isin(other)), ["column_name"], [F.desc("n"), F.asc("value")], 1, "value"
+    ).select("column_name", F.col("value").alias("top_value"), F.col("n").alias("top_n"))
     moments = _moments_long(clean, numeric).select("column_name", "mean", "sd", "min", "max") if numeric else None
     base = spark.createDataFrame(
         [(f.name, i, simple_type(f.dataType), int(nulls[f.name])) for i, f in enumerate(fields)],

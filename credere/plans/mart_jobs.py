@@ -365,3 +365,11 @@ am AS (SELECT cust_id, count(*) AS n_apps, count(*) FILTER (WHERE fraud_flag = 1
 SELECT b.cust_id, coalesce(sm.n_months, 0) AS n_months, sm.max_overdue, sm.mean_util, sm.last_month,
        coalesce(am.n_apps, 0) AS n_apps, coalesce(am.n_fraud, 0) AS n_fraud
 FROM borrowers b LEFT JOIN sm USING (cust_id) LEFT JOIN am USING (cust_id)"""
+
+#: DuckDB: 0-based codes of each stored category value in binary order.
+CATEGORY_CODES_SQL = """
+WITH v AS (SELECT DISTINCT 'channel' AS column_name, channel AS value FROM applications
+           UNION SELECT 'product', product FROM applications
+           UNION SELECT 'crif_grade', crif_grade FROM applications)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM v WHERE value IS NOT NULL"""

@@ -39,6 +39,16 @@ from credere.sources.files import write_mart
 
 TARGET = "default_yn"
 FEATURES = model_features()  # numeric fields, debt_ratio and util_rate
+#: Independent fits (folds, grid points, ensemble members) submitted to Spark at once.
+PARALLEL_FITS = 4
+
+
+def _parallel(fn, items):
+    """Run independent fits concurrently; Spark schedules their jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        return list(pool.map(fn, items))
 
 
 def _split(spark, data_dir):
@@ -271,15 +281,16 @@ def soft_voting_and_stacking(spark: SparkSession, data_dir: str, n_folds: int =
     med = M.train_medians(train, FEATURES)
     members = _members()
     full = {name: M.classifier_pipeline(train, FEATURES, make(), standardize=True, impute=med) for name, make in members.items()}
-    oof_parts = []
-    for k in range(n_folds):
+    def fold_members(k):
         fit_rows, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
         fold_med = M.train_medians(fit_rows, FEATURES)
         scored = held.select("app_id", F.col(TARGET).cast("double").alias("label"))
         for name, make in members.items():
             m = M.classifier_pipeline(fit_rows, FEATURES, make(), standardize=True, impute=fold_med)
             scored = scored.join(M.positive_probability(m, held).select("app_id", F.col("p").alias(f"p_{name}")), "app_id")
-        oof_parts.append(scored)
+        return scored
+
+    oof_parts = _parallel(fold_members, range(n_folds))
     oof = oof_parts[0]
     for part in oof_parts[1:]:
         oof = oof.unionByName(part)
@@ -303,11 +314,12 @@ def out_of_fold_boosting(spark: SparkSession, data_dir: str, n_folds: int = 5) -
     """Every mature row scored by a boosted model fitted on the other four stratified folds, with
     medians of those folds."""
     mature = sampling.assign_folds(mature_mart(spark, data_dir), "app_id", TARGET, n_folds, seed=42).cache()
-    parts = []
-    for k in range(n_folds):
+    def fold_scores(k):
         fit_rows, held = mature.where(F.col("fold") != k), mature.where(F.col("fold") == k)
         m = M.classifier_pipeline(fit_rows, FEATURES, _gbt())
-        parts.append(M.positive_probability(m, held).select("app_id", F.col("fold").cast("int"), "p"))
+        return M.positive_probability(m, held).select("app_id", F.col("fold").cast("int"), "p")
+
+    parts = _parallel(fold_scores, range(n_folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -320,11 +332,13 @@ def undersampled_forests(spark: SparkSession, data_dir: str, n_models: int = 5)
     train, val = _split(spark, data_dir)
     train = train.cache()
     med = M.train_medians(train, FEATURES)
-    total = None
-    for i in range(n_models):
+    def member(i):
         sample = sampling.undersample(train, "app_id", TARGET, 3.0, seed=i)
         m = M.classifier_pipeline(sample, FEATURES, RandomForestClassifier(numTrees=50, maxDepth=5, seed=i), impute=med)
-        p = M.positive_probability(m, val).select("app_id", F.col("p").alias(f"p{i}"))
+        return M.positive_probability(m, val).select("app_id", F.col("p").alias(f"p{i}"))
+
+    total = None
+    for p in _parallel(member, range(n_models)):
         total = p if total is None else total.join(p, "app_id")
     return total.select("app_id", (sum(F.col(f"p{i}") for i in range(n_models)) * F.lit(1.0 / n_models)).alias("p"))
 
@@ -357,14 +371,17 @@ def forest_grid_search(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
     train = train.cache()
     grid = [(t, d) for t in (50, 100, 200) for d in (10, 20, 30)]
     fold_meds = {k: M.train_medians(train.where(F.col("fold") != k), FEATURES) for k in range(n_folds)}
+    def fold_auc(task):
+        t, d, k = task
+        fit_rows, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
+        rf = RandomForestClassifier(numTrees=t, maxDepth=d, seed=42, minInstancesPerNode=5)
+        m = M.classifier_pipeline(fit_rows, FEATURES, rf, impute=fold_meds[k])
+        return (t, d, k), M.holdout_auc(m, held)
+
+    results = dict(_parallel(fold_auc, [(t, d, k) for t, d in grid for k in range(n_folds)]))
     rows = []
     for t, d in grid:
-        aucs = []
-        for k in range(n_folds):
-            fit_rows, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-            rf = RandomForestClassifier(numTrees=t, maxDepth=d, seed=42, minInstancesPerNode=5)
-            m = M.classifier_pipeline(fit_rows, FEATURES, rf, impute=fold_meds[k])
-            aucs.append(M.holdout_auc(m, held))
+        aucs = [results[(t, d, k)] for k in range(n_folds)]
         rows.append((t, d, float(np.mean(aucs)), float(np.std(aucs, ddof=1))))
     best = max(range(len(rows)), key=lambda i: (rows[i][2], -i))
     train.unpersist()

@@ -51,3 +51,18 @@ def test_category_frequencies(spark, data):
 def test_describe(spark, data):
     d, con = data
     assert_same(profiling_jobs.describe_applications(spark, d), con, profiling_jobs.DESCRIBE_SQL, ["column_name"], rel=1e-9)
+
+
+def test_category_codes(spark, data):
+    d, con = data
+    assert_same(mart_jobs.category_codes(spark, d), con, mart_jobs.CATEGORY_CODES_SQL, ["column_name", "value"])
+
+
+def test_variable_profile_top_values(spark, data):
+    d, con = data
+    rows = {r["column_name"]: r for r in profiling_jobs.application_profile(spark, d).collect()}
+    top = con.execute(
+        "SELECT channel, count(*) AS n FROM applications WHERE channel IS NOT NULL GROUP BY channel ORDER BY n DESC, channel LIMIT 1"
+    ).fetchone()
+    assert (rows["channel"]["top_value"], rows["channel"]["top_n"]) == (top[0], top[1])
+    assert rows["income"]["top_value"] is None and rows["income"]["spark_type"] == "double"
