@@ -91,3 +91,19 @@ def test_first_seen_values_positions(spark):
     df = spark.createDataFrame(rows, "t long, v string")
     got = [(r["seq"], r["value"], r["first_pos"]) for r in combine.first_seen_values(df, "v", ["t"], 2).orderBy("seq").collect()]
     assert got == [(1, "x", 1), (2, "y", 2)]
+
+
+def test_sampling_jobs_have_exact_sizes(spark, small_dir):
+    from credere.plans import sampling_jobs
+    from credere.plans.common import mature_mart
+
+    mature = mature_mart(spark, small_dir)
+    sizes = {r["default_yn"]: r["count"] for r in mature.groupBy("default_yn").count().collect()}
+    N = sum(sizes.values())
+    assert sampling_jobs.sample_applications(spark, small_dir).select("app_id").distinct().count() == 1000
+    strat = {r["default_yn"]: r["count"] for r in sampling_jobs.stratified_sample(spark, small_dir).groupBy("default_yn").count().collect()}
+    assert strat == {c: min(s, max(1, math.floor(1000 * s / N))) for c, s in sizes.items()}
+    bal = {r["default_yn"]: r["count"] for r in sampling_jobs.balanced_goods(spark, small_dir).groupBy("default_yn").count().collect()}
+    assert bal == {1: sizes[1], 0: min(3 * sizes[1], sizes[0])}
+    folds = sampling_jobs.stratified_folds(spark, small_dir)
+    assert folds.count() == N and folds.select("app_id").distinct().count() == N
