@@ -166,3 +166,20 @@ SELECT bins.variable, CAST(bins.bin AS INTEGER) AS bin, {_LO} AS lo, {_HI} AS hi
   CASE WHEN good > 0 AND bad > 0 THEN ln(gs / bs) ELSE 0 END AS woe,
   CASE WHEN good > 0 AND bad > 0 THEN (gs - bs) * ln(gs / bs) ELSE 0 END AS iv
 FROM bins JOIN s USING (variable, bin)"""
+
+#: DuckDB: information value per variable with a NULL group, categories as stored, rank and screen.
+INFORMATION_VALUE_SQL = f"""
+WITH m AS (SELECT * FROM {_CURRENT} WHERE default_yn IS NOT NULL),
+v AS ({_long_sql({**{c: _num(c) for c in ["income", "total_debt", "credit_limit", "overdue_cnt", "age"]}, "debt_ratio": _DEBT_RATIO}, ", default_yn AS y")}),
+e AS (SELECT variable, list_sort(list_distinct(quantile_cont(x, {_DECILES}))) AS edges FROM v WHERE x IS NOT NULL GROUP BY variable),
+nb AS (SELECT v.variable, CASE WHEN v.x IS NULL THEN 'null'
+          ELSE CAST(1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda t: t < v.x)) AS VARCHAR) END AS bin, v.y
+       FROM v LEFT JOIN e USING (variable)),
+cb AS (SELECT 'channel' AS variable, coalesce('=' || channel, 'null') AS bin, default_yn AS y FROM m
+       UNION ALL SELECT 'product', coalesce('=' || product, 'null'), default_yn FROM m
+       UNION ALL SELECT 'crif_grade', coalesce('=' || crif_grade, 'null'), default_yn FROM m),
+c AS (SELECT variable, bin, count(*) FILTER (WHERE y = 0) AS good, count(*) FILTER (WHERE y = 1) AS bad
+      FROM (SELECT * FROM nb UNION ALL SELECT * FROM cb) GROUP BY ALL),
+s AS (SELECT *, good / sum(good) OVER (PARTITION BY variable) AS gs, bad / sum(bad) OVER (PARTITION BY variable) AS bs FROM c),
+iv AS (SELECT variable, sum(CASE WHEN good > 0 AND bad > 0 THEN (gs - bs) * ln(gs / bs) ELSE 0 END) AS iv FROM s GROUP BY variable)
+SELECT variable, iv, CAST(row_number() OVER (ORDER BY iv DESC, variable) AS INTEGER) AS rank, iv >= 0.02 AS kept FROM iv"""

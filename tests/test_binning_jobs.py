@@ -17,3 +17,8 @@ def test_woe_table_matches_duckdb(spark, small_dir, con):
     df = binning_jobs.woe_by_decile(spark, small_dir)
     sql = binning_jobs.WOE_BY_DECILE_SQL.replace("bins.variable,", "bins.variable AS variable,")
     assert_same(df, con, sql, ["variable", "bin"], rel=1e-7, abs_tol=1e-9)
+
+
+def test_information_value_matches_duckdb(spark, small_dir, con):
+    df = binning_jobs.information_value_ranking(spark, small_dir)
+    assert_same(df, con, binning_jobs.INFORMATION_VALUE_SQL, ["variable"], rel=1e-9, abs_tol=1e-12)
