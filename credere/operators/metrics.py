@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,26 +64,26 @@ def discrimination(df: DataFrame, score: str, target: str, higher_is: str = "goo
     """AUC (ties count one half), Gini and KS at distinct scores.
 
     ``higher_is="good"``: AUC is the chance a random good row scores above a random bad row;
-    ``"bad"``: the chance a bad row scores above a good one.
+    ``"bad"``: the chance a bad row scores above a good one. The per-score table is computed
+    once; AUC and KS come from one aggregate over its running totals.
     """
-    counts = score_counts(df, score, target)
-    B, G = _totals(counts)
-    if B == 0 or G == 0:
-        return {"auc": None, "gini": None, "ks": None, "n_good": G, "n_bad": B}
-    ordered = counts.withColumn("_o", F.col("s").cast("double"))
-    cum = running_totals(ordered, [], "_o", ["bad", "good"])
-    if higher_is == "good":
-        # bad rows beat nothing; each good row below a bad row counts, ties half
-        term = F.col("bad") * ((F.col("cum_good") - F.col("good")) + F.col("good") / 2.0)
-        auc_num = cum.agg(F.sum(term)).collect()[0][0]
-        auc = 1.0 - auc_num / (B * G)
-    elif higher_is == "bad":
-        term = F.col("bad") * ((F.col("cum_good") - F.col("good")) + F.col("good") / 2.0)
-        auc = cum.agg(F.sum(term)).collect()[0][0] / (B * G)
-    else:
+    if higher_is not in ("good", "bad"):
         raise ValueError("higher_is must be 'good' or 'bad'")
-    ks = cum.agg(F.max(F.abs(F.col("cum_good") / F.lit(G) - F.col("cum_bad") / F.lit(B)))).collect()[0][0]
-    return {"auc": float(auc), "gini": 2 * float(auc) - 1, "ks": float(ks), "n_good": G, "n_bad": B}
+    counts = score_counts(df, score, target).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        B, G = _totals(counts)
+        if B == 0 or G == 0:
+            return {"auc": None, "gini": None, "ks": None, "n_good": G, "n_bad": B}
+        cum = running_totals(counts.withColumn("_o", F.col("s").cast("double")), [], "_o", ["bad", "good"])
+        # each bad row beats the good rows strictly below its score and ties half of those at it
+        beats = F.col("bad") * ((F.col("cum_good") - F.col("good")) + F.col("good") / 2.0)
+        gap = F.abs(F.col("cum_good") / F.lit(G) - F.col("cum_bad") / F.lit(B))
+        row = cum.agg(F.sum(beats).alias("num"), F.max(gap).alias("ks")).collect()[0]
+        auc_bad = row["num"] / (B * G)
+        auc = auc_bad if higher_is == "bad" else 1.0 - auc_bad
+        return {"auc": float(auc), "gini": 2 * float(auc) - 1, "ks": float(row["ks"]), "n_good": G, "n_bad": B}
+    finally:
+        counts.unpersist()
 
 
 def discrimination_frame(df: DataFrame, score: str, target: str, higher_is: str = "good") -> DataFrame:
