@@ -160,3 +160,30 @@ def describe_sql(columns: list[str]) -> str:
 
 #: DuckDB: summary statistics of each numeric application column.
 DESCRIBE_SQL = describe_sql(NUMERIC)
+
+
+def vintage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC application month of current applications: applications, mature ones, defaults,
+    the default rate among mature ones (NULL if none) and the share of referrals by partner."""
+    from credere.functions.expressions import utc_month
+    from credere.plans.common import applications_mart
+
+    mart = applications_mart(spark, data_dir, ratios=False)
+    out = mart.groupBy(utc_month("applied_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_apps"),
+        F.count(TARGET).alias("n_mature"),
+        F.count_if(F.col(TARGET) == 1).alias("n_default"),
+        F.avg(TARGET).alias("default_rate"),
+        F.avg(F.col("partner_id").isNotNull().cast("double")).alias("partner_share"),
+    )
+    return out
+
+
+#: DuckDB: default rates by UTC application month.
+VINTAGE_DEFAULT_SQL = """
+WITH m AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
+           FROM applications) WHERE rn = 1)
+SELECT strftime(applied_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_apps, count(default_yn) AS n_mature,
+       count(*) FILTER (WHERE default_yn = 1) AS n_default, avg(default_yn) AS default_rate,
+       avg(CASE WHEN partner_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS partner_share
+FROM m GROUP BY 1"""

@@ -66,3 +66,8 @@ def test_variable_profile_top_values(spark, data):
     ).fetchone()
     assert (rows["channel"]["top_value"], rows["channel"]["top_n"]) == (top[0], top[1])
     assert rows["income"]["top_value"] is None and rows["income"]["spark_type"] == "double"
+
+
+def test_vintage_default_rates(spark, data):
+    d, con = data
+    assert_same(profiling_jobs.vintage_default_rates(spark, d), con, profiling_jobs.VINTAGE_DEFAULT_SQL, ["month"], rel=1e-9)
