@@ -37,8 +37,13 @@ MART_COLUMNS = [
 
 
 def resolve_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current record per application with the number of input rows and distinct loads."""
-    apps = load_table(spark, data_dir, "applications")
+    """Current record per application with the number of input rows and distinct loads.
+
+    Only the reported columns travel through the shuffle: rows equal in ``app_id`` and
+    ``loaded_at`` are copies, so resolving the projection gives the same record."""
+    apps = load_table(spark, data_dir, "applications").select(
+        "app_id", "loaded_at", "cust_id", "applied_at", "base_dt", "income", "default_yn"
+    )
     out = latest_by_key(apps, ["app_id"], ["loaded_at"], count_rows="n_rows", count_versions="n_versions")
     out = nans_as_nulls(out)
     return out.select(
