@@ -104,3 +104,22 @@ def test_reconstruction_flags_the_top_five_percent(spark, data_root):
     err = np.array([r["recon_error"] for r in rows])
     flagged = np.array([r["anomaly"] for r in rows])
     assert flagged.sum() == (err > np.quantile(err, 0.95)).sum()
+
+
+def test_q_iteration_in_spark_matches_driver(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+
+    def run():
+        rows = policy_jobs.q_values(spark, d, gamma=0.5, tol=1e-7, max_iter=200).collect()
+        return {(r["overdue_bin"], r["balance_bin"], r["contact_bin"], r["action"]): (r["q"], r["n"]) for r in rows}
+
+    local = run()
+    old = policy_jobs.DRIVER_TRANSITIONS
+    policy_jobs.DRIVER_TRANSITIONS = 0
+    try:
+        dist = run()
+    finally:
+        policy_jobs.DRIVER_TRANSITIONS = old
+    assert set(dist) == set(local)
+    for k, (q, n) in local.items():
+        assert dist[k][0] == pytest.approx(q, abs=1e-6) and dist[k][1] == n
