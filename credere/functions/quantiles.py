@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BUFFER = 1_000_000
 DEFAULT_SPLITTERS = 512
+#: Target number of distinct values per sorted bucket in the unbounded path.
+BUCKET_TARGET = 2_000_000
+MAX_SPLITTERS = 100_000
 
 
 def decile_probs(n_bins: int = 10) -> list[float]:
@@ -104,8 +107,10 @@ def exact_quantiles(
             for r in rows:
                 result[r[group_col]] = [None if v is None else float(v) for v in r["q"]]
         if unbounded:
+            widest = max(sizes[g][0] for g in unbounded)
+            splitters = min(MAX_SPLITTERS, max(n_splitters, math.ceil(widest / BUCKET_TARGET)))
             result.update(
-                _bucketed_quantiles(spark, counts, sizes, unbounded, probs, group_col, value_col, n_splitters)
+                _bucketed_quantiles(spark, counts, sizes, unbounded, probs, group_col, value_col, splitters)
             )
         return result
     finally:
@@ -116,10 +121,11 @@ def _bucketed_quantiles(spark, counts, sizes, groups, probs, group_col, value_co
     sub = counts.where(F.col(group_col).isin(groups))
     split_probs = [k / n_splitters for k in range(1, n_splitters)]
     spl = sub.groupBy(group_col).agg(
-        F.percentile_approx(value_col, split_probs, 10 * n_splitters).alias("_spl")
+        F.percentile_approx(value_col, split_probs, max(10_000, 10 * n_splitters)).alias("_spl")
     )
     spl = spl.select(group_col, F.array_sort(F.array_distinct("_spl")).alias("_spl"))
-    bucket = F.size(F.filter(F.col("_spl"), lambda s: s < F.col(value_col)))
+    # bucket = number of splitters strictly below the value, by binary search over the sorted array
+    bucket = _count_below(F.col("_spl"), F.col(value_col), n_splitters)
     keyed = sub.join(F.broadcast(spl), group_col).withColumn("_bucket", bucket).drop("_spl")
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -161,6 +167,25 @@ def _bucketed_quantiles(spark, counts, sizes, groups, probs, group_col, value_co
         keyed.unpersist()
 
 
+def _count_below(arr, x, n: int):
+    """Number of elements of a sorted array strictly below ``x``: a binary search run as one
+    ``aggregate`` over ``ceil(log2(n + 1))`` halving steps with ``(lo, hi)`` as its state."""
+    steps = max(1, math.ceil(math.log2(n + 2)))
+    start = F.struct(F.lit(0).alias("lo"), F.size(arr).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = (lo < hi) & (F.element_at(arr, mid + 1) < x)
+        left = lo < hi
+        return F.struct(
+            F.when(right, mid + 1).otherwise(lo).alias("lo"),
+            F.when(right, hi).when(left, mid).otherwise(hi).alias("hi"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def quantile_edges(
     df: DataFrame,
     cols: Sequence[str],
