@@ -39,6 +39,9 @@ from credere.sources.files import write_mart
 
 TARGET = "default_yn"
 FEATURES = model_features()  # numeric fields, debt_ratio and util_rate
+#: Settings for deep forests: more tree nodes per pass over the data, cached node ids, and leaves
+#: of at least five rows, so deep trees need far fewer passes.
+DEEP_FOREST = {"minInstancesPerNode": 5, "maxMemoryInMB": 1024, "cacheNodeIds": True}
 #: Independent fits (folds, grid points, ensemble members) submitted to Spark at once.
 PARALLEL_FITS = 4
 
@@ -93,7 +96,7 @@ def elastic_net_glm(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 trees of depth up to 20 on train medians; validation probabilities (seeded)."""
     train, val = _split(spark, data_dir)
-    rf = RandomForestClassifier(numTrees=100, maxDepth=20, seed=42, minInstancesPerNode=5)
+    rf = RandomForestClassifier(numTrees=100, maxDepth=20, seed=42, **DEEP_FOREST)
     model = M.classifier_pipeline(train, FEATURES, rf)
     return _val_probabilities(model, val)
 
@@ -374,7 +377,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
     def fold_auc(task):
         t, d, k = task
         fit_rows, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-        rf = RandomForestClassifier(numTrees=t, maxDepth=d, seed=42, minInstancesPerNode=5)
+        rf = RandomForestClassifier(numTrees=t, maxDepth=d, seed=42, **DEEP_FOREST)
         m = M.classifier_pipeline(fit_rows, FEATURES, rf, impute=fold_meds[k])
         return (t, d, k), M.holdout_auc(m, held)
 
