@@ -143,6 +143,7 @@ def neural_network(spark: SparkSession, data_dir: str, init_weights=None, epochs
     if init_weights is not None:
         mlp.setInitialWeights(init_weights)
     model = M.classifier_pipeline(balanced, FEATURES, mlp, standardize=True)
+    _save(model, spark, "mlp", {"features": FEATURES, "layers": [len(FEATURES), 128, 64, 2], "weights": model.stages[-1].weights.toArray().tolist()})
     return _val_probabilities(model, val)
 
 
