@@ -43,7 +43,7 @@ FEATURES = model_features()  # numeric fields, debt_ratio and util_rate
 #: of at least five rows, so deep trees need far fewer passes.
 DEEP_FOREST = {"minInstancesPerNode": 5, "maxMemoryInMB": 1024, "cacheNodeIds": True}
 #: Independent fits (folds, grid points, ensemble members) submitted to Spark at once.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 6
 
 
 def _parallel(fn, items):
@@ -284,17 +284,26 @@ def soft_voting_and_stacking(spark: SparkSession, data_dir: str, n_folds: int =
     train = sampling.assign_folds(train, "app_id", TARGET, n_folds, seed=42).cache()
     med = M.train_medians(train, FEATURES)
     members = _members()
-    full = {name: M.classifier_pipeline(train, FEATURES, make(), standardize=True, impute=med) for name, make in members.items()}
-    def fold_members(k):
-        fit_rows, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-        fold_med = M.train_medians(fit_rows, FEATURES)
-        scored = held.select("app_id", F.col(TARGET).cast("double").alias("label"))
-        for name, make in members.items():
-            m = M.classifier_pipeline(fit_rows, FEATURES, make(), standardize=True, impute=fold_med)
-            scored = scored.join(M.positive_probability(m, held).select("app_id", F.col("p").alias(f"p_{name}")), "app_id")
-        return scored
+    fold_meds = {k: M.train_medians(train.where(F.col("fold") != k), FEATURES) for k in range(n_folds)}
 
-    oof_parts = _parallel(fold_members, range(n_folds))
+    def fit(task):
+        k, name = task
+        if k is None:
+            return task, M.classifier_pipeline(train, FEATURES, members[name](), standardize=True, impute=med)
+        fit_rows = train.where(F.col("fold") != k)
+        return task, M.classifier_pipeline(fit_rows, FEATURES, members[name](), standardize=True, impute=fold_meds[k])
+
+    tasks = [(None, n) for n in members] + [(k, n) for k in range(n_folds) for n in members]
+    fitted = dict(_parallel(fit, tasks))
+    full = {name: fitted[(None, name)] for name in members}
+    oof_parts = []
+    for k in range(n_folds):
+        held = train.where(F.col("fold") == k)
+        scored = held.select("app_id", F.col(TARGET).cast("double").alias("label"))
+        for name in members:
+            p = M.positive_probability(fitted[(k, name)], held).select("app_id", F.col("p").alias(f"p_{name}"))
+            scored = scored.join(p, "app_id")
+        oof_parts.append(scored)
     oof = oof_parts[0]
     for part in oof_parts[1:]:
         oof = oof.unionByName(part)
