@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from credere.functions.prefix import running_totals
 from credere.operators import binning, metrics, sampling
 from credere.operators import models as M
-from credere.operators.mart import NUMERIC_FEATURES, dev_flag, model_features
+from credere.operators.mart import dev_flag, model_features
 from credere.plans.common import applications_mart, mature_mart
 from credere.plans.mart_jobs import latest_account_months
 from credere.session import work_dir
