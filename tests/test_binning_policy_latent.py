@@ -123,3 +123,27 @@ def test_q_iteration_in_spark_matches_driver(spark, data_root):
     assert set(dist) == set(local)
     for k, (q, n) in local.items():
         assert dist[k][0] == pytest.approx(q, abs=1e-6) and dist[k][1] == n
+
+
+@pytest.mark.xfail(
+    strict=True,
+    reason="known gap: with 50 factors and regularization 0.01, implicit ALS finds 17 of the held-out pairs "
+    "at sf0.01 against 50 for the most popular unheld products (customers hold two or three products each)",
+)
+def test_recommender_beats_popularity_on_held_out_pairs(spark, small_dir):
+    from credere.operators.sampling import seeded_hash
+
+    holdings = spark.read.parquet(os.path.join(small_dir, "product_holdings.parquet"))
+    pref = policy_jobs.preferences(holdings).withColumn("_h", seeded_hash(F.concat_ws(":", "cust_id", "product_id"), 7))
+    held_out = pref.where(F.col("_h") % 10 == 0).select("cust_id", "product_id")
+    train = pref.where(F.col("_h") % 10 != 0).drop("_h")
+    hits = policy_jobs.recommend_from_preferences(train, 10).join(held_out, ["cust_id", "product_id"]).count()
+    popular = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "product_id").limit(60).collect()
+    ranked = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(r["product_id"]).alias("product_id")) for i, r in enumerate(popular)])
+    cand = train.select("cust_id").distinct().select("cust_id", F.explode(ranked).alias("c")).select("cust_id", "c.pos", "c.product_id")
+    cand = cand.join(train.select("cust_id", "product_id"), ["cust_id", "product_id"], "left_anti")
+    from pyspark.sql import Window
+
+    base = cand.withColumn("r", F.row_number().over(Window.partitionBy("cust_id").orderBy("pos"))).where("r <= 10")
+    base_hits = base.join(held_out, ["cust_id", "product_id"]).count()
+    assert hits > base_hits
