@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +51,19 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """1-based position in a total order, computed without a single-task window.
 
-    The frame is range-sorted; rows are numbered inside each sorted partition, and the row counts
-    of earlier partitions (one number per partition) are added as offsets.
+    The frame is range-sorted and written once; rows are numbered inside each sorted partition,
+    and the row counts of earlier partitions (one number per partition) are added as offsets.
     """
+    import os
+
+    from credere.session import work_dir
+
     spark = df.sparkSession
-    sorted_df = df.sort(*order).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
+    # the sorted rows are written with their partition and row ids, so positions stay stable if
+    # any part is recomputed and no cached copy outlives the job
+    path = os.path.join(work_dir(spark, "row_number"), "sorted")
+    df.sort(*order).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).write.parquet(path)
+    sorted_df = spark.read.parquet(path)
     counts = sorted(
         (r["_pid"], r["n"]) for r in sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
     )

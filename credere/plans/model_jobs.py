@@ -336,7 +336,10 @@ def out_of_fold_boosting(spark: SparkSession, data_dir: str, n_folds: int = 5) -
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    path = os.path.join(work_dir(spark, "out_of_fold"), "scores")
+    out.write.parquet(path)
+    mature.unpersist()
+    return spark.read.parquet(path)
 
 
 def undersampled_forests(spark: SparkSession, data_dir: str, n_models: int = 5) -> DataFrame:
@@ -353,7 +356,10 @@ def undersampled_forests(spark: SparkSession, data_dir: str, n_models: int = 5)
     total = None
     for p in _parallel(member, range(n_models)):
         total = p if total is None else total.join(p, "app_id")
-    return total.select("app_id", (sum(F.col(f"p{i}") for i in range(n_models)) * F.lit(1.0 / n_models)).alias("p"))
+    path = os.path.join(work_dir(spark, "undersampled"), "scores")
+    total.select("app_id", (sum(F.col(f"p{i}") for i in range(n_models)) * F.lit(1.0 / n_models)).alias("p")).write.parquet(path)
+    train.unpersist()
+    return spark.read.parquet(path)
 
 
 def per_target_models(spark: SparkSession, data_dir: str) -> DataFrame:
