@@ -187,3 +187,54 @@ SELECT strftime(applied_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_
        count(*) FILTER (WHERE default_yn = 1) AS n_default, avg(default_yn) AS default_rate,
        avg(CASE WHEN partner_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS partner_share
 FROM m GROUP BY 1"""
+
+
+def _num_sql(c: str) -> str:
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _long_numeric_sql() -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name, {_num_sql(c)} AS x FROM applications" for c in NUMERIC)
+
+
+#: DuckDB: interquartile fences and values outside them per numeric column.
+OUTLIER_SQL = f"""
+WITH v AS ({_long_numeric_sql()}),
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v WHERE x IS NOT NULL GROUP BY column_name),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT f.column_name, q1, q3, lower, upper, count(*) FILTER (WHERE x < lower OR x > upper) AS n_out,
+       count(*) FILTER (WHERE x < lower OR x > upper) / count(x) AS rate
+FROM f JOIN v USING (column_name) WHERE x IS NOT NULL GROUP BY ALL"""
+
+#: DuckDB: population skewness and excess kurtosis per numeric column.
+SHAPE_SQL = f"""
+WITH v AS ({_long_numeric_sql()}),
+m AS (SELECT column_name, avg(x) AS mu FROM v WHERE x IS NOT NULL GROUP BY column_name),
+c AS (SELECT column_name, avg(power(x - mu, 2)) AS m2, avg(power(x - mu, 3)) AS m3, avg(power(x - mu, 4)) AS m4
+      FROM v JOIN m USING (column_name) WHERE x IS NOT NULL GROUP BY column_name)
+SELECT column_name, CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN m2 > 0 THEN m4 / power(m2, 2) - 3 END AS kurtosis FROM c"""
+
+#: DuckDB: distinct-to-row ratio of each string column of the extract.
+CATEGORICALS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct, count(DISTINCT {c}) / count(*) AS ratio, "
+    f"count(DISTINCT {c}) / count(*) < 0.5 AS is_category FROM applications"
+    for c in ["channel", "product", "emp_months", "crif_grade", "memo"]
+)
+
+#: DuckDB: snapshots whose utilization is undefined or outside [0, 1].
+UTILIZATION_SQL = """
+WITH a AS (SELECT CASE WHEN isnan(used_limit) THEN NULL ELSE used_limit END AS u,
+                  CASE WHEN isnan(credit_limit) THEN NULL ELSE credit_limit END AS c FROM account_months),
+f AS (SELECT (c IS NULL OR c = 0 OR u IS NULL) AS undefined, u / nullif(c, 0) AS util FROM a)
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE undefined) AS n_undefined,
+       count(*) FILTER (WHERE NOT undefined AND (util < 0 OR util > 1)) AS n_out,
+       count(*) FILTER (WHERE undefined) + count(*) FILTER (WHERE NOT undefined AND (util < 0 OR util > 1)) = 0 AS ok FROM f"""
+
+#: DuckDB: balanced class weights of the default target.
+CLASS_WEIGHTS_SQL = """
+WITH m AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
+           FROM applications) WHERE rn = 1 AND default_yn IS NOT NULL),
+c AS (SELECT default_yn, count(*) AS n FROM m GROUP BY default_yn)
+SELECT default_yn, n, (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS weight,
+       (SELECT n FROM c WHERE default_yn = 0) / (SELECT n FROM c WHERE default_yn = 1) AS neg_pos FROM c"""

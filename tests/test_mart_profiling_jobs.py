@@ -71,3 +71,18 @@ def test_variable_profile_top_values(spark, data):
 def test_vintage_default_rates(spark, data):
     d, con = data
     assert_same(profiling_jobs.vintage_default_rates(spark, d), con, profiling_jobs.VINTAGE_DEFAULT_SQL, ["month"], rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [
+        ("application_outliers", "OUTLIER_SQL", ["column_name"]),
+        ("application_shape", "SHAPE_SQL", ["column_name"]),
+        ("application_categoricals", "CATEGORICALS_SQL", ["column_name"]),
+        ("utilization_range_check", "UTILIZATION_SQL", ["n_rows"]),
+        ("default_class_weights", "CLASS_WEIGHTS_SQL", ["default_yn"]),
+    ],
+)
+def test_profiling_twins(spark, data, job, sql, key):
+    d, con = data
+    assert_same(getattr(profiling_jobs, job)(spark, d), con, getattr(profiling_jobs, sql), key, rel=1e-8, abs_tol=1e-9)
