@@ -378,3 +378,29 @@ WITH v AS (SELECT DISTINCT 'channel' AS column_name, channel AS value FROM appli
            UNION SELECT 'crif_grade', crif_grade FROM applications)
 SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
 FROM v WHERE value IS NOT NULL"""
+
+_CURRENT_SQL = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
+   FROM applications) WHERE rn = 1)"""
+
+#: DuckDB: months with employer as a number, partner and overdue count as text.
+COERCE_SQL = """SELECT app_id, loaded_at, TRY_CAST(trim(emp_months) AS DOUBLE) AS emp_months,
+  CAST(partner_id AS VARCHAR) AS partner_id, CAST(overdue_cnt AS VARCHAR) AS overdue_cnt FROM applications"""
+
+#: DuckDB: every application row with its borrower's segment.
+SEGMENT_LOOKUP_SQL = """SELECT a.app_id, a.loaded_at, a.cust_id, b.segment FROM applications a LEFT JOIN borrowers b ON a.cust_id = b.cust_id"""
+
+#: DuckDB: borrowers keyed by the SHA-256 digest of the customer number.
+HASHED_BORROWERS_SQL = """SELECT sha256(CAST(cust_id AS VARCHAR)) AS cust_hash, birth_year, gender, region_code, segment, emp_type, joined_dt, vip
+FROM borrowers"""
+
+#: DuckDB: ordered preparation steps on current applications.
+PREPARED_SQL = f"""
+WITH m AS (SELECT app_id, coalesce(CASE WHEN isnan(income) THEN NULL ELSE income END, 0) AS income, age,
+                  CASE WHEN isnan(total_debt) THEN NULL ELSE total_debt END AS total_debt FROM {_CURRENT_SQL})
+SELECT app_id, income, CAST(CASE WHEN age IS NULL THEN NULL WHEN age < 19 THEN 19 WHEN age > 80 THEN 80 ELSE age END AS INTEGER) AS age,
+       ln(1 + greatest(income, 0)) AS income_log, total_debt / nullif(income + 1, 0) AS dti FROM m"""
+
+#: DuckDB: page 3 of 100 current applications, newest first.
+DECISION_PAGE_SQL = f"""
+WITH m AS (SELECT app_id, applied_at, row_number() OVER (ORDER BY applied_at DESC, app_id) AS pos, count(*) OVER () AS total FROM {_CURRENT_SQL})
+SELECT pos, app_id, applied_at, total FROM m WHERE pos BETWEEN 201 AND 300"""

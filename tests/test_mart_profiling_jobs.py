@@ -86,3 +86,24 @@ def test_vintage_default_rates(spark, data):
 def test_profiling_twins(spark, data, job, sql, key):
     d, con = data
     assert_same(getattr(profiling_jobs, job)(spark, d), con, getattr(profiling_jobs, sql), key, rel=1e-8, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [
+        ("coerce_application_types", "COERCE_SQL", ["app_id", "loaded_at"]),
+        ("segment_lookup", "SEGMENT_LOOKUP_SQL", ["app_id", "loaded_at"]),
+        ("hashed_borrowers", "HASHED_BORROWERS_SQL", ["cust_hash"]),
+        ("prepared_applications", "PREPARED_SQL", ["app_id"]),
+        ("decision_page", "DECISION_PAGE_SQL", ["pos"]),
+    ],
+)
+def test_mart_twins(spark, data, job, sql, key):
+    d, con = data
+    df = getattr(mart_jobs, job)(spark, d)
+    if key == ["app_id", "loaded_at"]:
+        df = df.dropDuplicates()
+        sql = f"SELECT DISTINCT * FROM ({getattr(mart_jobs, sql)})"
+    else:
+        sql = getattr(mart_jobs, sql)
+    assert_same(df, con, sql, key, rel=1e-9)
