@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credere.llm.language_id import predict_languages, train_network
 from credere.llm.line_dedup import drop_repeated_lines
 from credere.llm.mixing import mix_sources
+from credere.llm.packing import pack_sequences
+from credere.llm.text_quality import judge_texts
+from credere.llm.tokens import vocabulary_file
+from credere.llm.top_k import top_scores, whole_vectors
 from credere.llm.url_filter import url_verdicts
 from credere.llm.web_archive import archive_round_trip
 
@@ -52,3 +57,30 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = url_verdicts(table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens, each with a checksum of its ids."""
+    pieces = pack_sequences(table(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of each document and whether the quality rules keep it."""
+    return judge_texts(table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones.
+
+    ``held_out`` marks the other fifth by a checksum of ``doc_id``; rows without one belong to it."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    docs = docs.select("doc_id", held_out.alias("held_out"), "text", "lang")
+    network = train_network(docs.where(~F.col("held_out")))
+    return predict_languages(docs.drop("lang"), network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return top_scores(whole_vectors(table(spark, data_dir, "embeddings")), F.col("vec_id") % 50 == 0)
