@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from credere.llm.language_id import predict_languages, train_network
 from credere.llm.line_dedup import drop_repeated_lines
 from credere.llm.mixing import mix_sources
+from credere.llm.near_duplicates import near_duplicate_groups as group_near_duplicates
 from credere.llm.packing import pack_sequences
 from credere.llm.text_quality import judge_texts
 from credere.llm.tokens import vocabulary_file
@@ -84,3 +85,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     return top_scores(whole_vectors(table(spark, data_dir, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs overlap by 80 percent or more."""
+    return group_near_duplicates(table(spark, data_dir, "documents"), n=2)
