@@ -29,7 +29,7 @@ def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
         part, at = TaskContext.get().partitionId(), 0
         words = json_encoder(vocabulary)
         for batch in batches:
-            for rows, raw, offsets in text_slices(batch, "text"):
+            for rows, raw, offsets in text_slices(batch, "text", 1 << 22):
                 ids, documents = words(raw, offsets)
                 sizes = np.bincount(documents, minlength=len(rows)) + 1
                 ends = np.cumsum(sizes)
