@@ -10,6 +10,7 @@ from credere.llm.line_dedup import drop_repeated_lines
 from credere.llm.mixing import mix_sources
 from credere.llm.near_duplicates import near_duplicate_groups as group_near_duplicates
 from credere.llm.packing import pack_sequences
+from credere.llm.repeated_passages import remove_repeated_passages
 from credere.llm.text_quality import judge_texts
 from credere.llm.tokens import vocabulary_file
 from credere.llm.top_k import top_scores, whole_vectors
@@ -90,3 +91,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs overlap by 80 percent or more."""
     return group_near_duplicates(table(spark, data_dir, "documents"), n=2)
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that stand earlier in the corpus."""
+    kept = remove_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

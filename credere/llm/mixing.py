@@ -121,3 +121,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     sums = parts.groupBy("source_no", "start").agg(F.sum(part).alias("taken")).withColumn("has_words", F.lit(True))
     out = named.withColumn("has_words", F.col("size") > 0).join(sums, ["source_no", "start", "has_words"], "left")
     return out.select("doc_id", "source", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3) -> DataFrame:
+    """``docs`` as the mix takes them: a row for each time, none for documents that it leaves out.
+
+    A document of which the mix takes a part counts to the nearest whole number of times. Documents
+    without words are left out."""
+    key = [F.col("doc_id").alias("k1"), F.col("source").alias("k2"), F.col("text_hash").alias("k3")]
+    mix = mix_sources(docs, weights, max_epochs).where("size > 0").groupBy(*key)
+    times = mix.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).where("times > 0")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("k1")) & F.col("source").eqNullSafe(F.col("k2")) & (F.col("text_hash") == F.col("k3"))
+    taken = rows.join(times, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    return taken.select("row.*")
