@@ -32,7 +32,7 @@ SKETCH_WORDS = 16
 #: Up to this many document ids are broadcast to pick out texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**62, (2, COORDINATES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SKETCH = "document long, n_shingles long, set_a long, set_b long, signature array<int>, bits array<long>"
+SKETCH = "document long, n_shingles long, set_a long, set_b long, ones long, signature array<int>, bits array<long>"
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
@@ -68,7 +68,7 @@ def _sketches(sets: list[np.ndarray]) -> list[pa.Array]:
         bits[np.repeat(np.arange(len(sets)), sizes), (flat % np.uint64(SKETCH_WORDS * 64)).astype(np.int64)] = True
     lists = [(signature.view(np.int32), COORDINATES), (np.packbits(bits, axis=1).view(np.int64), SKETCH_WORDS)]
     arrays = [pa.ListArray.from_arrays(np.arange(0, len(sets) * n + 1, n, dtype=np.int32), v.ravel()) for v, n in lists]
-    return [pa.array(sizes), *[pa.array(d.view(np.int64)) for d in digests], *arrays]
+    return [pa.array(sizes), *[pa.array(d.view(np.int64)) for d in digests], pa.array(bits.sum(1)), *arrays]
 
 
 def _with_sets(docs: DataFrame, n: int, schema: str, columns) -> DataFrame:
@@ -84,7 +84,7 @@ def _with_sets(docs: DataFrame, n: int, schema: str, columns) -> DataFrame:
 
 
 def _postings(entries: DataFrame, matches: int) -> DataFrame:
-    """``coordinate``, ``value`` and ``document`` under the rarest pairs that decide about ``matches`` matches.
+    """``list`` (a hash of coordinate and value) and ``document``, under the rarest pairs that decide about ``matches`` matches.
 
     Pairs that only one document has need no list, but count as the rarest of the prefix."""
     all_ = entries.select("document", F.posexplode("signature").alias("coordinate", "value"))
@@ -92,19 +92,20 @@ def _postings(entries: DataFrame, matches: int) -> DataFrame:
     shared = all_.join(common, ["coordinate", "value"]).groupBy("document").agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "value"))).alias("pairs"))
     # Of the prefix of k - t + 1 pairs, k - size(pairs) are unshared.
     prefix = F.slice("pairs", 1, F.greatest(F.size("pairs") - matches + 1, F.lit(0)))
-    return shared.select("document", F.explode(prefix).alias("p")).select("p.coordinate", "p.value", "document")
+    return shared.select("document", F.explode(prefix).alias("p")).select(F.xxhash64("p.coordinate", "p.value").alias("list"), "document")
 
 
 def _may_reach(a: str, b: str, percent: int) -> Column:
-    """Whether the bit sketches allow the similarity: a bit that only ``a`` has set stands for a shingle that ``b`` lacks."""
-    missing = [F.bit_count(F.col(f"{a}.bits")[k].bitwiseAND(F.bitwise_not(F.col(f"{b}.bits")[k]))) for k in range(SKETCH_WORDS)]
-    both = F.col(f"{a}.n_shingles") - reduce(Column.__add__, missing)
-    return both * (100 + percent) >= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * percent
+    """Whether the bit sketches allow the similarity: each bit that only one side has set stands for a shingle that the other lacks."""
+    shared = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.bits")[k].bitwiseAND(F.col(f"{b}.bits")[k])) for k in range(SKETCH_WORDS)])
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    most = F.least(size_a - F.col(f"{a}.ones"), size_b - F.col(f"{b}.ones")) + shared
+    return most * (100 + percent) >= (size_a + size_b) * percent
 
 
 def _links(docs: DataFrame, entries: DataFrame, pairs: DataFrame, n: int, percent: int, matches: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) with enough equal coordinates whose full sets are similar enough."""
-    summary = entries.select("document", F.struct("n_shingles", "signature", "bits").alias("s"))
+    summary = entries.select("document", F.struct("n_shingles", "ones", "signature", "bits").alias("s"))
     both = pairs.join(summary.toDF("a", "x"), "a").join(summary.toDF("b", "y"), "b")
     equal = F.aggregate(F.zip_with("x.signature", "y.signature", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     likely = written(both.where(_may_reach("x", "y", percent) & (equal >= matches)).select("a", "b"), "likely-pairs")
@@ -138,12 +139,12 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     matches = max(1, math.floor(COORDINATES * share - 5 * math.sqrt(COORDINATES * share * (1 - share))))
     docs = docs.select(document_key(F.col("doc_id")).alias("document"), "text")
     sketches = written(_with_sets(docs, n, SKETCH, _sketches), "sketches")
-    of_set = F.min_by(F.struct("document", "n_shingles", "signature", "bits"), "document").alias("s")
+    of_set = F.min_by(F.struct("document", "n_shingles", "ones", "signature", "bits"), "document").alias("s")
     entries = written(sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(of_set).select("set_a", "set_b", "s.*"), "distinct-sets")
     lists = written(_postings(entries, matches), "postings")
 
-    first = lists.groupBy("coordinate", "value").agg(F.min("document").alias("a"))
-    pairs = lists.join(first, ["coordinate", "value"]).where("document != a").select("a", F.col("document").alias("b")).distinct()
+    first = lists.groupBy("list").agg(F.min("document").alias("a"))
+    pairs = lists.join(first, "list").where("document != a").select("a", F.col("document").alias("b")).distinct()
     links = written(_links(docs, entries, pairs, n, percent, matches), "links")
     groups = written(connected_components(links), "groups")
 
@@ -153,21 +154,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     grouped = lists.join(groups, "document", "left").withColumns(
         {"component": F.coalesce("component", "document"), "members": F.coalesce("members", F.lit(1))}
     )
-    main = grouped.groupBy("coordinate", "value").agg(
+    main = grouped.groupBy("list").agg(
         F.max_by("component", F.struct("members", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    open_ = grouped.join(main.where("low != high").drop("low", "high"), ["coordinate", "value"])
-    open_ = written(open_.join(entries.select("document", "n_shingles", "bits"), "document").drop("members"), "open-lists")
-    same_list = (F.col("x.coordinate") == F.col("y.coordinate")) & (F.col("x.value") == F.col("y.value"))
+    open_ = grouped.join(main.where("low != high").drop("low", "high"), "list")
+    open_ = open_.groupBy("document", "component").agg(F.collect_list(F.struct("list", "main")).alias("lists"))
+    open_ = open_.join(entries.select("document", "n_shingles", "ones", "bits"), "document")
+    open_ = written(open_.withColumn("at", F.explode("lists")).withColumn("lists", F.col("lists.list")), "open-lists")
     apart = F.col("x.component") != F.col("y.component")
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.document") < F.col("y.document"))
-    others = open_.where("component != main").alias("x").join(open_.alias("y"), same_list & apart & once & _may_reach("x", "y", percent))
+    once = (F.col("y.component") == F.col("y.at.main")) | (F.col("x.document") < F.col("y.document"))
+    first_common = F.array_min(F.array_intersect("x.lists", "y.lists")) == F.col("x.at.list")
+    others = open_.where("component != at.main").alias("x").join(
+        open_.alias("y"), (F.col("x.at.list") == F.col("y.at.list")) & apart & once & _may_reach("x", "y", percent) & first_common
+    )
     pairs = others.select(F.least("x.document", "y.document").alias("a"), F.greatest("x.document", "y.document").alias("b")).distinct()
     more = _links(docs, entries, pairs, n, percent, matches)
     groups = connected_components(links.union(more)).toDF("document", "component")
 
     of_set = entries.join(groups, "document", "left").select("set_a", "set_b", F.coalesce("component", "document").alias("component"))
-    out = sketches.drop("signature", "bits").join(of_set, ["set_a", "set_b"], "left")
+    out = sketches.drop("ones", "signature", "bits").join(of_set, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("document"))
     no_id = F.lit(2**63 - 1)
     return out.select(
