@@ -100,21 +100,23 @@ def _windows(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def train_network(labelled: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 7) -> ByteNetwork:
-    """A network that has learned from at most ``texts`` rows (``text``, ``lang``), chosen by hash.
-
-    Each text gives two pieces of 20 to ``WINDOW`` bytes, so that short texts are known as well.
-    Rows with a NULL or empty text, or no label, are not used."""
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang")
-    rows = usable.orderBy(F.xxhash64("text"), "lang").limit(texts).collect()
+    """A network that has learned from at most ``texts`` rows (``doc_id``, ``text``, ``lang``), chosen by hash.
+
+    A piece of each text, from a place that its hash names, is learned in full and cut short, so that
+    short texts are known as well. Rows with a NULL or empty text, or no label, are not used."""
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    chosen = F.xxhash64("doc_id", "text")
+    start = F.pmod(chosen, F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int")
+    share = min(1.0, 0.9 * texts / max(1, usable.count()))
+    pieces = usable.where(F.pmod(F.xxhash64(chosen), F.lit(10**6)) < int(share * 10**6)).limit(texts)
+    rows = sorted(pieces.select("lang", F.substring("text", start + 1, F.lit(WINDOW)).alias("piece")).collect())
     random = np.random.default_rng(seed)
     languages = sorted({r["lang"] for r in rows}) or ["und"]
     network = ByteNetwork(languages, seed)
     windows, labels = np.zeros((2 * len(rows), WINDOW), np.uint8), np.zeros(2 * len(rows), np.int64)
     for k in range(2 * len(rows)):
-        text = np.frombuffer(rows[k // 2]["text"].encode(), np.uint8)
         size = WINDOW if k % 2 else int(random.integers(20, WINDOW))
-        start = int(random.integers(0, max(1, len(text) - size + 1)))
-        piece = text[start : start + size]
+        piece = np.frombuffer(rows[k // 2]["piece"].encode(), np.uint8)[:size]
         windows[k, : len(piece)], labels[k] = piece, languages.index(rows[k // 2]["lang"])
     if rows:
         network.fit(windows, labels, seed=seed)
