@@ -300,10 +300,10 @@ def parse_range(desc: str) -> tuple[float, float, bool, bool]:
 
 
 def range_predicate(c: str | Column, desc: str) -> Column:
-    """A predicate honouring the interval's brackets; infinite bounds are not tested."""
+    """A predicate honouring the interval's brackets; infinite bounds are not tested. NULL lies in no interval."""
     x = F.col(c) if isinstance(c, str) else c
     lo, hi, lo_closed, hi_closed = parse_range(desc)
-    pred = F.lit(True)
+    pred = x.isNotNull()
     if not math.isinf(lo):
         pred = pred & ((x >= F.lit(lo)) if lo_closed else (x > F.lit(lo)))
     if not math.isinf(hi):

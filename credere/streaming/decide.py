@@ -24,7 +24,7 @@ def decide_stream(
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
 ) -> DataFrame:
-    """Decide every record of a Parquet source folder as a stream (only files matching
+    """Decide every record of a Parquet source (a file or a folder of parts) as a stream (only files matching
     ``file_pattern`` if given), appending to ``out_path``; runs until the available input is
     processed. Returns the output table."""
     reader = spark.readStream.schema(schema)
@@ -32,7 +32,9 @@ def decide_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source_path)
+    # A stream takes a single file only by a pattern, so the last letter is written as one.
+    source_path = source_path.rstrip("/")
+    stream = reader.parquet(f"{source_path[:-1]}[{source_path[-1]}]")
     query = (
         decide(stream)
         .writeStream.format("parquet")
