@@ -27,6 +27,8 @@ GRAM = 24
 PIECE_WINDOWS = 128
 #: Pieces that one index covers, about 2 MB of text.
 BUCKET_PIECES = 12_000
+#: Up to this many document ids are broadcast to leave out copies; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
@@ -66,24 +68,38 @@ def keyed_windows(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return keys, begin, np.minimum(np.repeat(sizes, pieces) - number * PIECE_WINDOWS, PIECE_WINDOWS), np.isin(keys, twice)
 
 
-def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``text`` in order, and the rank of each, by doubling the compared length."""
-    _, rank = np.unique(text, return_inverse=True)
-    step = 1
-    while True:
-        ahead = np.zeros(len(rank), np.int64)
-        ahead[:-step] = rank[step:] + 1
-        key = rank.astype(np.int64) * (len(rank) + 1) + ahead
+def suffix_order(text: np.ndarray) -> np.ndarray:
+    """Starts of the suffixes of ``text`` in order, by doubling the compared length.
+
+    The first comparison takes as many symbols as fit into 63 bits. A suffix's rank is the number of
+    smaller ones; later rounds only sort suffixes that still share theirs."""
+    bits = int(text.max()).bit_length() + 1
+    step = max(1, 63 // bits)
+    padded = np.concatenate([text, np.zeros(step, np.int64)])
+    key = np.zeros(len(text), np.int64)
+    for k in range(step):
+        key = (key << bits) | padded[k : k + len(text)]
+    rank, live = np.zeros(len(text) + 1, np.int64), np.arange(len(text))
+    rank[-1] = -1
+    while len(live):
         order = np.argsort(key)
-        key = key[order]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        if rank[order[-1]] == len(order) - 1:
-            return order, rank
+        live, key = live[order], key[order]
+        old = rank[live]
+        place = np.arange(len(live))
+        new_old = np.concatenate([[True], old[1:] != old[:-1]])
+        new_key = np.concatenate([[True], key[1:] != key[:-1]])
+        group = np.maximum.accumulate(np.where(new_old, place, 0))
+        rank[live] = old + np.maximum.accumulate(np.where(new_key, place, 0)) - group
+        shared = ~new_key | ~np.append(new_key[1:], True)
+        live = live[shared]
+        key = rank[live] * (len(text) + 1) + rank[np.minimum(live + step, len(text))] + 1
         step *= 2
+    order = np.empty(len(text), np.int64)
+    order[rank[:-1]] = np.arange(len(text))
+    return order
 
 
-def match_lengths(text: np.ndarray, order: np.ndarray, rank: np.ndarray) -> np.ndarray:
+def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each suffix in order, how far it agrees with the one before it.
 
     The byte before each suffix, in suffix order, is the Burrows-Wheeler transform. Inside one of its runs
@@ -114,8 +130,8 @@ def _repeats(table: pa.Table, width: int) -> pa.Table:
     # A separator of its own ends each piece, so that no match runs from one piece into the next.
     text = np.frombuffer(b"\0".join(bodies) + b"\0", np.uint8).astype(np.int64)
     text[ends - 1] = 256 + np.arange(len(bodies))
-    order, rank = suffix_order(text)
-    same = match_lengths(text, order, rank) >= width
+    order = suffix_order(text)
+    same = match_lengths(text, order) >= width
     group = np.cumsum(~same) - 1
     least = np.minimum.reduceat(order, np.flatnonzero(~same))
     again = np.sort(order[order != least[group]])
@@ -157,15 +173,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100, bucket_pieces: i
                 keys, starts, sizes, twice = keyed_windows(raw, offsets, width)
                 owner = np.searchsorted(offsets, starts, side="right") - 1
                 documents = rows.column(0).to_numpy()[owner]
-                columns = [keys.view(np.int64), documents, (starts - offsets[owner]).astype(np.int32), sizes.astype(np.int32), twice]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "document", "start", "windows", "twice"])
-
-    originals = texts.join(copies.select("document"), "document", "left_anti") if copies.count() > BUCKET_PIECES * 100 else texts.join(F.broadcast(copies.select("document")), "document", "left_anti")
-    runs = written(originals.mapInArrow(windows, "key long, document long, start int, windows int, twice boolean"), "window-runs")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice")).where("n > 1 OR twice").select("key")
-    repeated = runs.drop("twice").join(shared, "key").groupBy("document").agg(F.collect_set(F.struct("start", "windows", "key")).alias("runs"))
+                columns = [keys.view(np.int64), documents, (starts - offsets[owner]) * 256 + sizes, twice]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "document", "place", "twice"])
+
+    copied = copies.select("document")
+    originals = texts.join(F.broadcast(copied) if copied.count() <= BROADCAST_IDS else copied, "document", "left_anti")
+    # ``place`` holds the start and, in its last 8 bits, the number of windows, which keeps the shuffled rows short.
+    runs = written(originals.mapInArrow(windows, "key long, document long, place long, twice boolean"), "window-runs")
+    shared = runs.groupBy("key").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("key")
+    repeated = runs.drop("twice").join(shared, "key").groupBy("document").agg(F.collect_set(F.struct("place", "key")).alias("runs"))
     bodies = originals.join(repeated, "document").select("document", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("r"))
-    bodies = bodies.select("document", F.col("r.start").cast("long").alias("start"), "r.key", F.substring("text", F.col("r.start") + 1, F.col("r.windows") + (width - 1)).alias("body"))
+    start, count = F.expr("CAST(r.place div 256 AS INT)"), F.expr("CAST(r.place % 256 AS INT)")
+    bodies = bodies.select("document", start.cast("long").alias("start"), "r.key", F.substring("text", start + 1, count + (width - 1)).alias("body"))
     bodies = written(bodies, "repeated-text")
 
     # Equal pieces are indexed once; the later ones go whole.
