@@ -84,21 +84,24 @@ def classifier_pipeline(
     standardize: bool = False,
     impute: Mapping[str, float] | None = None,
     fill_missing: float | None = None,
+    prepare_on: DataFrame | None = None,
 ) -> PipelineModel:
     """Fit imputation (train medians unless ``impute`` or ``fill_missing`` is given), optional
     standardization (train mean and population sd), category indexing, assembly and ``estimator``
-    as one ``PipelineModel``."""
+    as one ``PipelineModel``. Medians, means and deviations come from ``prepare_on`` if given, so
+    that a model fitted on resampled rows keeps the statistics of all training rows."""
     numeric = list(numeric)
+    measured = train if prepare_on is None else prepare_on
     if fill_missing is not None:
         values = {c: fill_missing for c in numeric}
     else:
         values = dict(impute or {})
         missing = [c for c in numeric if c not in values]
         if missing:
-            values.update(train_medians(train, missing))
+            values.update(train_medians(measured, missing))
     stages: list = [impute_stage(values)]
     if standardize:
-        imputed = stages[0].transform(train)
+        imputed = stages[0].transform(measured)
         means, sds = moments(imputed, [f"{c}{FILLED}" for c in numeric])
         stages.append(scale_stage({c: means[f"{c}{FILLED}"] for c in numeric}, {c: sds[f"{c}{FILLED}"] for c in numeric}))
     cat_cols: list[str] = []

@@ -7,12 +7,16 @@ scorecard points.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.operators import binning, scorecard
+from credere.operators import binning, metrics, scorecard
 from credere.operators.mart import dev_flag
 from credere.plans.common import applications_mart, mature_mart, small_table_rows
+from credere.session import work_dir
+from credere.sources.files import write_mart
 from credere.sources.tables import load_table
 
 TARGET = "default_yn"
@@ -111,12 +115,25 @@ def decile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_points_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A points scorecard for default: decile WOE bins, an IV screen and a logistic fit on the
-    development period, with a base row holding the intercept's points."""
+    development period, with a base row holding the intercept's points.
+
+    The card, the frozen bin edges, and AUC, Gini and KS of the summed points on the development and
+    validation periods are written to the job's folder."""
     mature = mature_mart(spark, data_dir)
     train = mature.where(dev_flag())
     feats = ["requested_amount", "income", "total_debt", "used_limit", "credit_limit", "overdue_cnt",
              "inquiry_cnt_6m", "age", "fraud_flag", "debt_ratio", "util_rate"]
-    card, *_ = scorecard.fit_logistic_scorecard(train, feats, TARGET, 10, 0.02, 600.0, 20.0)
+    card, bins, base, *_ = scorecard.fit_logistic_scorecard(train, feats, TARGET, 10, 0.02, 600.0, 20.0)
+    points = scorecard.points_expression(bins, scorecard.card_points(card.where("variable <> 'base'")), base)
+    folder = work_dir(spark, "points_scorecard")
+    write_mart(card, os.path.join(folder, "card"))
+    edges = [(v, [float(e) for e in b.edges]) for v, b in bins.items()]
+    write_mart(spark.createDataFrame(edges, "variable string, edges array<double>"), os.path.join(folder, "edges"))
+    measured = []
+    for sample, rows in [("train", train), ("validation", mature.where(~dev_flag()))]:
+        found = metrics.discrimination(rows.select(points.alias("score"), TARGET), "score", TARGET)
+        measured += [(sample, name, found[name]) for name in ("auc", "gini", "ks")]
+    write_mart(spark.createDataFrame(measured, "sample string, metric string, value double"), os.path.join(folder, "metrics"))
     return card
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from credere.functions.prefix import running_totals
 from credere.operators import binning, metrics, sampling
 from credere.operators import models as M
-from credere.operators.mart import dev_flag, model_features
+from credere.operators.mart import NUMERIC_FEATURES, dev_flag, model_features
 from credere.plans.common import applications_mart, mature_mart
 from credere.plans.mart_jobs import latest_account_months
 from credere.session import work_dir
@@ -135,14 +135,15 @@ def monthly_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_network(spark: SparkSession, data_dir: str, init_weights=None, epochs: int = 50) -> DataFrame:
-    """Feed-forward network (128 and 64 hidden units) on standardized features, trained on all bad
-    rows plus three good rows per bad row; optionally started from trained weights."""
+    """Feed-forward network (128 and 64 hidden units), trained on all bad rows plus three good rows
+    per bad row; optionally started from trained weights. Medians and standardization are those of
+    all training rows."""
     train, val = _split(spark, data_dir)
     balanced = sampling.undersample(train, "app_id", TARGET, 3.0, seed=42)
     mlp = MultilayerPerceptronClassifier(layers=[len(FEATURES), 128, 64, 2], maxIter=epochs, seed=42, blockSize=128)
     if init_weights is not None:
         mlp.setInitialWeights(init_weights)
-    model = M.classifier_pipeline(balanced, FEATURES, mlp, standardize=True)
+    model = M.classifier_pipeline(balanced, FEATURES, mlp, standardize=True, prepare_on=train)
     _save(model, spark, "mlp", {"features": FEATURES, "layers": [len(FEATURES), 128, 64, 2], "weights": model.stages[-1].weights.toArray().tolist()})
     return _val_probabilities(model, val)
 
@@ -436,27 +437,38 @@ def _rebuild(algo, params):
 
 def random_search(spark: SparkSession, data_dir: str, n_trials: int = 50, max_runtime_sec: float = 300.0, seed: int = 42) -> DataFrame:
     """Seeded random search over algorithms and settings within a trial and time budget; a
-    leaderboard by validation AUC and the best model refitted and saved."""
+    leaderboard by validation AUC, written beside the best model, which is refitted and saved.
+
+    Trials run side by side. None starts unless three times the longest trial so far still fits into
+    ``max_runtime_sec``, which leaves time to finish it and to refit the best."""
     train, val = _split(spark, data_dir)
     train, val = train.cache(), val.cache()
     med = M.train_medians(train, FEATURES)
     rng = random.Random(seed)
     start = time.monotonic()
-    board = []
-    for trial in range(1, n_trials + 1):
-        if time.monotonic() - start > max_runtime_sec:
-            break
-        algo, params, est = _draw_trial(rng)
+    taken = [0.0]
+
+    def run(numbered):
+        trial, (algo, params, est) = numbered
+        begin = time.monotonic()
+        if begin - start + 3 * max(taken) > max_runtime_sec:
+            return None
         m = M.classifier_pipeline(train, FEATURES, est, standardize=True, impute=med)
-        board.append((trial, algo, json.dumps(params, sort_keys=True), M.holdout_auc(m, val)))
+        row = (trial, algo, json.dumps(params, sort_keys=True), M.holdout_auc(m, val))
+        taken.append(time.monotonic() - begin)
+        return row
+
+    board = [r for r in _parallel(run, enumerate([_draw_trial(rng) for _ in range(n_trials)], 1)) if r]
     ranked = sorted(board, key=lambda r: (-r[3], r[0]))
     best = ranked[0]
     refit = M.classifier_pipeline(train, FEATURES, _rebuild(best[1], json.loads(best[2])), standardize=True, impute=med)
-    _save(refit, spark, "automl_best", {"trial": best[0], "algorithm": best[1], "params": best[2], "val_auc": M.holdout_auc(refit, val)})
+    path = _save(refit, spark, "automl_best", {"trial": best[0], "algorithm": best[1], "params": best[2], "val_auc": M.holdout_auc(refit, val)})
     rank = {r[0]: i + 1 for i, r in enumerate(ranked)}
     train.unpersist()
     val.unpersist()
-    return spark.createDataFrame([(*r, rank[r[0]]) for r in board], "trial int, algorithm string, params string, val_auc double, rank int")
+    leaderboard = spark.createDataFrame([(*r, rank[r[0]]) for r in board], "trial int, algorithm string, params string, val_auc double, rank int")
+    write_mart(leaderboard, path + "_leaderboard")
+    return leaderboard
 
 
 #: Search space of boosted trees: an ascending numeric pair is a range, other lists are choices.
@@ -557,11 +569,12 @@ def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A boosted default model on numeric fields plus channel and product categories, with a seeded
-    stratified 80/20 holdout; metrics per sample; saved with its preparation and reloaded."""
+    stratified 80/20 holdout; metrics per sample, also written beside the model; saved with its
+    preparation and reloaded."""
     mature = sampling.split_stratified(mature_mart(spark, data_dir), "app_id", TARGET, 0.0, 0.2, seed=42).cache()
     train, hold = mature.where(F.col("split") == "train"), mature.where(F.col("split") == "test")
-    m = M.classifier_pipeline(train, FEATURES, _gbt(), categorical=["channel", "product"])
-    path = _save(m, spark, "default_model", {"features": FEATURES, "categorical": ["channel", "product"]})
+    m = M.classifier_pipeline(train, NUMERIC_FEATURES, _gbt(), categorical=["channel", "product"])
+    path = _save(m, spark, "default_model", {"features": NUMERIC_FEATURES, "categorical": ["channel", "product"]})
     reloaded = PipelineModel.load(path)
     out = []
     for name, rows in [("train", train), ("holdout", hold)]:
@@ -569,7 +582,9 @@ def holdout_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
         for r in metrics.classification_metrics(scored, "p", TARGET, 0.5).collect():
             out.append((name, r["metric"], r["value"]))
     mature.unpersist()
-    return spark.createDataFrame(out, "sample string, metric string, value double")
+    result = spark.createDataFrame(out, "sample string, metric string, value double")
+    write_mart(result, path + "_metrics")
+    return result
 
 
 def boosted_points(spark: SparkSession, data_dir: str) -> DataFrame:

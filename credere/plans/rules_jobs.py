@@ -100,9 +100,12 @@ def genetic_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which policy rules each current application hits, whether any, and how many."""
+    """Which policy rules each current application hits, whether any, and how many. The number of
+    applications and the share that hits some rule are written to the job's folder."""
     mart = applications_mart(spark, data_dir)
     out = R.apply_rules(mart, policy_rules(spark, data_dir))
+    rate = out.agg(F.count(F.lit(1)).alias("applications"), F.avg("any_rule_hit").alias("hit_rate"))
+    write_mart(rate, os.path.join(work_dir(spark, "policy_rule_hits"), "hit_rate"))
     return out.select("app_id", "hits", "any_rule_hit", "rule_hit_count")
 
 
