@@ -47,3 +47,19 @@ def test_random_search_keeps_to_its_budget(spark, tiny_dir, folders):
     assert best["val_auc"] == max(r["val_auc"] for r in board)
     written = spark.read.parquet(f"{folders}/automl_best/model_leaderboard").collect()
     assert sorted(written) == sorted(board)
+
+
+def test_holdout_model_writes_its_metrics(spark, small_dir, folders):
+    rows = {(r["sample"], r["metric"]): r["value"] for r in model_jobs.holdout_default_model(spark, small_dir).collect()}
+    assert rows["holdout", "auc"] >= 0.65
+    assert all(0 <= v <= 1 for (_, metric), v in rows.items() if metric != "logloss")
+    written = spark.read.parquet(f"{folders}/default_model/model_metrics").collect()
+    assert {(r["sample"], r["metric"]): r["value"] for r in written} == rows
+
+
+def test_network_scores_each_validation_application(spark, small_dir, folders):
+    val = model_jobs.mature_mart(spark, small_dir).where(~model_jobs.dev_flag())
+    scored = model_jobs.neural_network(spark, small_dir).join(val.select("app_id", "default_yn"), "app_id").cache()
+    assert scored.count() == val.count() == scored.select("app_id").distinct().count()
+    assert scored.where("p BETWEEN 0 AND 1").count() == val.count()
+    assert model_jobs.metrics.auc(scored, "p", "default_yn") >= 0.65
