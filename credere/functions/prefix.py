@@ -13,23 +13,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Groups of up to this many rows are summed by one task each.
+ROWS_PER_TASK = 1_000_000
+#: Splitters that are broadcast at most, over all groups.
+MAX_SPLITTERS = 4_000_000
+
 
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
-    n_buckets: int = 64,
+    n_buckets: int | None = 64,
     prefix: str = "cum_",
     tie_cols: Sequence[str] = (),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Adds ``cum_<c>`` = sum of ``c`` over rows of the group whose ``order_col`` is at most the
     current row's. ``order_col`` is numeric. Rows tied on it are ordered by ``tie_cols``, each
-    row getting its own running total (a row-number when summing ones)."""
+    row getting its own running total (a row-number when summing ones).
+
+    Every group is cut into ``n_buckets``. With None, rows are counted first and only groups of
+    more than ``rows_per_task`` rows are cut, by their size; this suits tables of many groups."""
     groups = list(group_cols)
     if not groups:
-        out = running_totals(df.withColumn("_g", F.lit(0)), ["_g"], order_col, sum_cols, n_buckets, prefix, tie_cols)
+        out = running_totals(df.withColumn("_g", F.lit(0)), ["_g"], order_col, sum_cols, n_buckets, prefix, tie_cols, rows_per_task)
         return out.drop("_g")
+    if n_buckets is None:
+        sizes = df.groupBy(*groups).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_task)
+        number, most = sizes.agg(F.count("*"), F.max("_n")).first()
+        if not number:
+            return running_totals(df, groups, order_col, sum_cols, 1, prefix, tie_cols)
+        large = F.broadcast(sizes.select(*groups))
+        buckets = max(2, min(2 * most // rows_per_task, MAX_SPLITTERS // number))
+        small = running_totals(df.join(large, groups, "left_anti"), groups, order_col, sum_cols, 1, prefix, tie_cols)
+        cut = running_totals(df.join(large, groups, "left_semi"), groups, order_col, sum_cols, buckets, prefix, tie_cols)
+        return small.unionByName(cut)
     if n_buckets <= 1:
         w = Window.partitionBy(*groups).orderBy(order_col, *tie_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumns({f"{prefix}{c}": F.sum(c).over(w) for c in sum_cols})

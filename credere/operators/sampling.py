@@ -2,20 +2,29 @@
 
 Randomness is portable: rows are ordered by a hash of ``seed:key`` (then the key), which does not
 depend on partitioning or row order, so the same seed and data give the same rows anywhere.
-Exact sizes need each row's rank in that order within its class. Ranks come from bucketed
-running totals, so a class holding most rows is still ranked by many tasks.
+Exact sizes need the hash at which a class reaches a wanted number of rows. Histograms of the hash,
+refined around the wanted ranks, find it; the rows themselves are then filtered or labelled where
+they are, without a shuffle. Rows that share a key stay together.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credere.functions.prefix import running_totals
 
+HASH_BITS = 60
+#: Each histogram resolves this many further bits of the hash.
+STEP_BITS = 12
+#: Once at most this many rows lie in the bins of the wanted ranks, their hashes are counted one by one.
+FEW_ROWS = 100_000
+
 
 def seeded_hash(key: str | Column, seed: int) -> Column:
     """A 60-bit integer from ``md5(seed || ':' || key)``; the same in any engine with MD5."""
@@ -35,26 +44,65 @@ def class_sizes(df: DataFrame, target: str) -> dict:
     return {r[target]: int(r["n"]) for r in df.groupBy(target).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _quota_expr(target: str, quotas: Mapping) -> Column:
-    expr = F.lit(0)
-    for cls, q in quotas.items():
-        cond = F.col(target).isNull() if cls is None else (F.col(target) == F.lit(cls))
-        expr = F.when(cond, F.lit(int(q))).otherwise(expr)
-    return expr
+def hash_cuts(df: DataFrame, hashed: Column, ranks: Mapping, target: Column) -> dict:
+    """For each class and each of its ``ranks``, the hash up to which the class has that many rows.
+
+    A rank of 0 gives -1, a rank beyond the class's rows the largest hash."""
+    rows = df.select(target.alias("c"), hashed.alias("h"))
+    found = {(c, k): -1 for c, ks in ranks.items() for k in ks}
+    # Per class and rank: the bin that holds the rank, and the rank within that bin.
+    open_ = {(c, k): (0, k) for c, k in found if k > 0}
+    shift, held = HASH_BITS, FEW_ROWS + 1
+    while open_ and shift > 0:
+        bins = {(c, b) for (c, _), (b, _) in open_.items()}
+        inside = reduce(Column.__or__, [F.col("c").eqNullSafe(F.lit(c)) & (F.shiftright("h", shift) == b) for c, b in bins])
+        finer = 0 if held <= FEW_ROWS else shift - STEP_BITS
+        counts = defaultdict(list)
+        for r in rows.where(inside).groupBy("c", F.shiftright("h", finer).alias("b")).agg(F.count("*").alias("n")).collect():
+            counts[r["c"], r["b"] >> (shift - finer)].append((r["b"], r["n"]))
+        held, settled = 0, {}
+        for (c, k), (b, rank) in open_.items():
+            for finer_bin, n in sorted(counts[c, b]):
+                if rank <= n:
+                    settled[c, k] = (finer_bin, rank)
+                    held += n
+                    break
+                rank -= n
+            else:
+                found[c, k] = 2**HASH_BITS
+        open_, shift = settled, finer
+    return found | {at: b for at, (b, _) in open_.items()}
+
+
+def cut_at_ranks(df: DataFrame, key: str, seed: int, ranks: Mapping, target: str | None = None, name: str = "_part") -> DataFrame:
+    """Adds ``name``: how many of its class's ``ranks`` a row lies beyond in the seeded order.
+
+    ``ranks`` has a list for each class of ``target``, or one list under None without ``target``."""
+    hashed = F.coalesce(seeded_hash(key, seed), F.lit(0))
+    cls = F.col(target) if target else F.lit(None).cast("int")
+    cuts = hash_cuts(df, hashed, ranks, cls)
+    part = F.lit(0)
+    for c, ks in ranks.items():
+        beyond = [(hashed > F.lit(cuts[c, k])).cast("int") for k in ks]
+        part = F.when(cls.eqNullSafe(F.lit(c)), reduce(Column.__add__, beyond)).otherwise(part)
+    return df.withColumn(name, part)
 
 
 def sample(df: DataFrame, key: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, chosen by the seeded order."""
-    return seeded_rank(df, key, seed).where(F.col("_rank") <= n).drop("_rank")
+    return cut_at_ranks(df, key, seed, {None: [n]}).where("_part = 0").drop("_part")
 
 
 def sample_stratified(df: DataFrame, key: str, target: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """``min(s, max(1, floor(n * s / N)))`` rows of each class of size ``s``."""
     sizes = class_sizes(df, target)
     total = sum(sizes.values())
-    quotas = {c: min(s, max(1, math.floor(n * s / total))) for c, s in sizes.items()}
-    ranked = seeded_rank(df, key, seed, by=[target])
-    return ranked.where(F.col("_rank") <= _quota_expr(target, quotas)).drop("_rank")
+    quotas = {c: [min(s, max(1, math.floor(n * s / total)))] for c, s in sizes.items()}
+    return cut_at_ranks(df, key, seed, quotas, target).where("_part = 0").drop("_part")
+
+
+def _named_parts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return df.withColumn("split", F.get(F.array(*[F.lit(x) for x in names]), F.col("_part"))).drop("_part")
 
 
 def split_stratified(
@@ -62,41 +110,30 @@ def split_stratified(
 ) -> DataFrame:
     """Adds ``split``: per class, ``round(test_ratio * s)`` test rows first, then
     ``round(valid_ratio / (1 - test_ratio) * (s - test))`` validation rows, the rest train."""
-    sizes = class_sizes(df, target)
-    n_test = {c: math.floor(test_ratio * s + 0.5) for c, s in sizes.items()}
-    n_valid = {c: math.floor(valid_ratio / (1 - test_ratio) * (s - n_test[c]) + 0.5) for c, s in sizes.items()}
-    ranked = seeded_rank(df, key, seed, by=[target])
-    t = _quota_expr(target, n_test)
-    v = _quota_expr(target, {c: n_test[c] + n_valid[c] for c in sizes})
-    split = F.when(F.col("_rank") <= t, F.lit("test")).when(F.col("_rank") <= v, F.lit("valid")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_rank")
+    ranks = {}
+    for c, s in class_sizes(df, target).items():
+        n_test = math.floor(test_ratio * s + 0.5)
+        n_valid = math.floor(valid_ratio / (1 - test_ratio) * (s - n_test) + 0.5)
+        ranks[c] = [n_test, n_test + n_valid]
+    return _named_parts(cut_at_ranks(df, key, seed, ranks, target), ["test", "valid", "train"])
 
 
 def split_by_fractions(df: DataFrame, key: str, train: float = 0.7, valid: float = 0.15, seed: int = 7) -> DataFrame:
     """Adds ``split``: exactly ``floor(n * train)`` train, ``floor(n * valid)`` valid, the rest test."""
     n = df.count()
     n_train, n_valid = math.floor(n * train), math.floor(n * valid)
-    ranked = seeded_rank(df, key, seed)
-    split = (
-        F.when(F.col("_rank") <= n_train, F.lit("train"))
-        .when(F.col("_rank") <= n_train + n_valid, F.lit("valid"))
-        .otherwise(F.lit("test"))
-    )
-    return ranked.withColumn("split", split).drop("_rank")
+    return _named_parts(cut_at_ranks(df, key, seed, {None: [n_train, n_train + n_valid]}), ["train", "valid", "test"])
 
 
 def assign_folds(df: DataFrame, key: str, target: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
-    """Adds ``fold`` in ``0..n_folds-1``: the seeded rank within the class modulo the fold count,
-    so fold sizes within a class differ by at most one."""
-    ranked = seeded_rank(df, key, seed, by=[target])
-    return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(n_folds)).cast("int")).drop("_rank")
+    """Adds ``fold`` in ``0..n_folds-1``: equal stretches of the class in the seeded order, so fold
+    sizes within a class differ by at most one."""
+    ranks = {c: [s * k // n_folds for k in range(1, n_folds)] or [s] for c, s in class_sizes(df, target).items()}
+    return cut_at_ranks(df, key, seed, ranks, target, "fold")
 
 
 def undersample(df: DataFrame, key: str, target: str, ratio: float = 3.0, seed: int = 42, positive=1) -> DataFrame:
     """Every positive row plus exactly ``min(ratio * positives, others)`` other rows."""
     pos = df.where(F.col(target) == F.lit(positive))
     neg = df.where(~(F.col(target) == F.lit(positive)) | F.col(target).isNull())
-    n_pos = pos.count()
-    quota = int(math.floor(ratio * n_pos))
-    chosen = seeded_rank(neg, key, seed).where(F.col("_rank") <= quota).drop("_rank")
-    return pos.unionByName(chosen)
+    return pos.unionByName(sample(neg, key, math.floor(ratio * pos.count()), seed))

@@ -107,3 +107,29 @@ def test_sampling_jobs_have_exact_sizes(spark, small_dir):
     assert bal == {1: sizes[1], 0: min(3 * sizes[1], sizes[0])}
     folds = sampling_jobs.stratified_folds(spark, small_dir)
     assert folds.count() == N and folds.select("app_id").distinct().count() == N
+
+
+def test_hash_cuts_find_exact_ranks_at_every_resolution(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "FEW_ROWS", 1)
+    df = spark.range(3000).select(F.col("id").alias("k"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).cast("int").alias("y"))
+    ranks = {None: [0, 10, 1000], 1: [999], 2: [5000]}
+    parts = sampling.cut_at_ranks(df.repartition(5), "k", 7, ranks, "y")
+    got = {(r["y"], r["_part"]): r["count"] for r in parts.groupBy("y", "_part").count().collect()}
+    assert got == {(None, 1): 10, (None, 2): 990, (1, 0): 999, (1, 1): 1, (2, 0): 1000}
+    first = {r["k"] for r in sampling.seeded_rank(df, "k", 7).where("_rank <= 100").collect()}
+    assert {r["k"] for r in sampling.sample(df, "k", 100, 7).collect()} == first
+
+
+def test_samples_of_nothing_and_of_missing_keys(spark):
+    df = spark.createDataFrame([(None, 1), (None, 0), (3, 1)], "k long, y int")
+    assert sampling.sample(df.where("y > 1"), "k", 5).count() == 0
+    assert sampling.sample(df, "k", 0).count() == 0
+    assert sampling.sample(df, "k", 2).count() == 2
+
+
+def test_only_long_groups_are_split(spark):
+    rows = [(g, float(i * 7 % 50), i) for g, n in [("long", 50), ("short", 9), (None, 5)] for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, x double, v int").withColumn("one", F.lit(1))
+    plain = running_totals(df, ["g"], "x", ["v", "one"], n_buckets=1, tie_cols=["v"])
+    split = running_totals(df, ["g"], "x", ["v", "one"], n_buckets=None, tie_cols=["v"], rows_per_task=20)
+    assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))

@@ -36,3 +36,12 @@ def test_applications_are_read_with_pruned_columns(spark, tiny_dir):
 
     plan = resolve_versions(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "memo" not in plan and os.path.basename(tiny_dir) in plan
+
+
+def test_state_windows_and_samples_move_few_rows(spark, tiny_dir):
+    from credere.plans import policy_jobs, sampling_jobs
+
+    windows = policy_jobs.state_window_rows(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in windows
+    sample = sampling_jobs.sample_applications(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in sample and "Exchange" not in sample
