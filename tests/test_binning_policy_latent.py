@@ -72,9 +72,10 @@ def test_sequence_windows_match_direct_windows(spark, data_root):
     assert got == want
 
 
-def test_closest_first_pairs_matches_brute_force():
-    rng = np.random.default_rng(1)
-    rows = [(i, int(rng.random() < 0.4), float(np.round(rng.random(), 2))) for i in range(40)]
+@pytest.mark.parametrize("steps", [4, 16, 100])
+def test_closest_first_pairs_matches_brute_force(steps):
+    rng = np.random.default_rng(steps)
+    rows = [(i, int(rng.random() < 0.4), float(np.round(rng.random() * steps) / steps)) for i in range(40)]
     got = policy_jobs.closest_first_pairs(rows, 0.05)
     remaining = {r[0]: r for r in rows}
     want = []
