@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,9 +97,12 @@ def _tree_input(df: DataFrame, features: Sequence[str], target: str) -> DataFram
 
 
 def tree_rules(df: DataFrame, features: Sequence[str], target: str, work: str, max_depth: int = 4, min_leaf: int = 50, seed: int = 42) -> list[Rule]:
-    """One rule per leaf of a decision tree fitted with NULL as -9999; full-precision thresholds."""
+    """One rule per leaf of a decision tree fitted with NULL as -9999; full-precision thresholds.
+
+    The tree is a regression on the 0/1 target: a classification tree would merge neighbouring
+    leaves whose majority is the same, however much their bad rates differ."""
     data = _tree_input(df, features, target)
-    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed, maxBins=64).fit(data)
+    model = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed, maxBins=64).fit(data)
     paths = tree_paths(model, features, work)
     if not paths:
         return [Rule(1, "TRUE")]
@@ -362,7 +366,7 @@ def fit_rulefit(
     max_rule_length: int = 5,
     max_num_rules: int = 100,
     n_trees: int = 10,
-    max_depth: int = 3,
+    max_depth: int = 5,
     seed: int = 42,
 ):
     """RuleFit (Friedman and Popescu, 2008): candidate rules are the node paths (up to
