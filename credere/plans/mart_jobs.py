@@ -96,7 +96,7 @@ def _latest_record_merge(state: DataFrame | None, batch: DataFrame) -> DataFrame
     return latest_by_key(rows, ["app_id"], ["loaded_at"])
 
 
-def incremental_load(spark: SparkSession, data_dir: str, target: str | None = None, batches_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
+def incremental_load(spark: SparkSession, data_dir: str, target: str | None = None, batches_per_commit: int = 25, max_commits: int | None = None) -> DataFrame:
     """Upsert application batches (by ``base_dt``) into the mart, keeping the greatest
     ``loaded_at`` per application; restartable through the ledger. Adds ``last_base_dt`` and
     ``late`` (batch more than a month after the application month)."""
@@ -122,7 +122,7 @@ def _batch_replace_merge(state: DataFrame | None, batch: DataFrame) -> DataFrame
     return rows.join(latest, ["cust_id", "yymm"]).where(F.col("_batch") == F.col("_keep")).drop("_keep")
 
 
-def refresh_account_mart(spark: SparkSession, data_dir: str, target: str | None = None, batches_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
+def refresh_account_mart(spark: SparkSession, data_dir: str, target: str | None = None, batches_per_commit: int = 25, max_commits: int | None = None) -> DataFrame:
     """Upsert monthly snapshot batches (one per UTC report date) keyed by customer and month:
     each batch replaces every row of its keys. Restartable through the ledger."""
     months = load_table(spark, data_dir, "account_months")

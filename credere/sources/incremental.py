@@ -63,24 +63,23 @@ def apply_batches(
     batch_col: str,
     target: str,
     merge: Merge,
-    batches_per_commit: int | None = None,
+    batches_per_commit: int = 25,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Apply the source's batches in ``batch_col`` order to the target and return the table.
 
-    ``max_commits`` stops early (to resume later); ``batches_per_commit=None`` applies all
-    pending batches in one commit.
+    Every ``batches_per_commit`` batches are committed together, and a stopped run goes on after its
+    last commit. ``max_commits`` stops early (to resume later).
     """
     ledger = Ledger(spark, target)
     done = ledger.applied()
     keys = [r[0] for r in source.select(F.col(batch_col).cast("string")).distinct().collect()]
     pending = sorted(k for k in keys if k is not None and k not in done)
-    step = batches_per_commit or max(len(pending), 1)
     commits = 0
-    for i in range(0, len(pending), step):
+    for i in range(0, len(pending), batches_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
-        group = pending[i : i + step]
+        group = pending[i : i + batches_per_commit]
         batch = source.where(F.col(batch_col).cast("string").isin(group))
         current = ledger.current_version()
         state = spark.read.parquet(current) if current else None
