@@ -37,7 +37,7 @@ def latest_by_key(
     if count_rows:
         aggs.append(F.count(F.lit(1)).alias(count_rows))
     if count_versions:
-        aggs.append(F.size(F.collect_set(version_col or order_cols[0])).cast("long").alias(count_versions))
+        aggs.append(F.count_distinct(version_col or order_cols[0]).alias(count_versions))
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_best._{i}").alias(c) for i, c in enumerate(ordered)]
     extra = [c for c in (count_rows, count_versions) if c]

@@ -148,7 +148,7 @@ def latest_account_months(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = F.struct(*[F.col(c) for c in order + rest])
     agg = keyed.groupBy("cust_id", "month").agg(
         F.max(packed).alias("_best"),
-        F.size(F.collect_set(F.struct(*[F.col(c) for c in months.columns]))).cast("long").alias("n_versions"),
+        F.count_distinct(F.struct(*[F.col(c) for c in months.columns])).alias("n_versions"),
     )
     return agg.select(
         "cust_id",
