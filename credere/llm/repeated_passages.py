@@ -121,10 +121,10 @@ def match_lengths(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _repeats(table: pa.Table, width: int) -> pa.Table:
-    """``document``, ``start`` and ``end`` of bytes covered by windows that also start earlier in the bucket."""
-    table = table.sort_by([("document", "ascending"), ("start", "ascending")])
+    """``document``, ``text_hash``, ``start`` and ``end`` of bytes covered by windows that also start earlier in the bucket."""
+    table = table.sort_by([("document", "ascending"), ("text_hash", "ascending"), ("start", "ascending")])
     bodies = [x.as_py() for x in table["body"].combine_chunks()]
-    documents, starts = (table[c].to_numpy() for c in ("document", "start"))
+    documents, hashes, starts = (table[c].to_numpy() for c in ("document", "text_hash", "start"))
     sizes = np.array([len(b) + 1 for b in bodies])
     ends = np.cumsum(sizes)
     # A separator of its own ends each piece, so that no match runs from one piece into the next.
@@ -140,7 +140,8 @@ def _repeats(table: pa.Table, width: int) -> pa.Table:
     last = np.append(first[1:], len(again))[: len(first)] - 1
     piece = piece[first]
     begin = starts[piece] + again[first] - (ends - sizes)[piece]
-    return pa.table({"document": documents[piece], "start": begin, "end": begin + again[last] - again[first] + width})
+    end = begin + again[last] - again[first] + width
+    return pa.table({"document": documents[piece], "text_hash": hashes[piece], "start": begin, "end": end})
 
 
 def _without(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -157,44 +158,48 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100, bucket_pieces: i
 
     A byte goes if a string of ``width`` bytes over it also starts earlier: in a smaller ``doc_id``, or
     before it in the same document. Strings are those of the input, in UTF-8, and never cross documents.
-    A cut may fall inside a character, so ``kept`` is binary. A NULL text is empty. Rows that share a
-    ``doc_id`` are one document and should have one text; rows without one count as one last document."""
+    A cut may fall inside a character, so ``kept`` is binary. A NULL text is empty. Rows without a
+    ``doc_id`` come last. Different texts with one ``doc_id``, or without one, are documents of their own,
+    in the order of their hashes; rows that share both id and text are one document."""
+    key = ["document", "text_hash"]
     texts = docs.select(document_key(F.col("doc_id")).alias("document"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = texts.select("document", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    texts = texts.select("document", F.xxhash64("text").alias("text_hash"), "text")
+    whole = texts.select(*key, F.octet_length("text").alias("n_bytes"), F.xxhash64(F.lit(1), "text").alias("b"))
     whole = written(whole.distinct(), "text-hashes")
-    firsts = whole.groupBy("a", "b").agg(F.min("document").alias("document"), F.count("*").alias("copies"))
-    copies = whole.join(firsts.where("copies > 1").drop("copies"), ["a", "b"], "left_semi")
-    copies = copies.join(firsts, ["document", "a", "b"], "left_anti").where(F.col("n_bytes") >= width)
-    copies = written(copies.select("document", F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end")), "copies")
+    firsts = whole.groupBy("text_hash", "b").agg(F.min("document").alias("document"), F.count("*").alias("copies"))
+    copies = whole.join(firsts.where("copies > 1").drop("copies"), ["text_hash", "b"], "left_semi")
+    copies = copies.join(firsts, [*key, "b"], "left_anti").where(F.col("n_bytes") >= width)
+    copies = written(copies.select(*key, F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end")), "copies")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offsets in text_slices(batch, "text"):
                 keys, starts, sizes, twice = keyed_windows(raw, offsets, width)
                 owner = np.searchsorted(offsets, starts, side="right") - 1
-                documents = rows.column(0).to_numpy()[owner]
-                columns = [keys.view(np.int64), documents, (starts - offsets[owner]) * 256 + sizes, twice]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "document", "place", "twice"])
+                hashes = rows.column(0).to_numpy()[owner]
+                columns = [keys.view(np.int64), hashes, (starts - offsets[owner]) * 256 + sizes, twice]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "text_hash", "place", "twice"])
 
-    copied = copies.select("document")
-    originals = texts.join(F.broadcast(copied) if copied.count() <= BROADCAST_IDS else copied, "document", "left_anti")
+    copied = copies.select(*key)
+    originals = texts.join(F.broadcast(copied) if copied.count() <= BROADCAST_IDS else copied, key, "left_anti")
     # ``place`` holds the start and, in its last 8 bits, the number of windows, which keeps the shuffled rows short.
-    runs = written(originals.mapInArrow(windows, "key long, document long, place long, twice boolean"), "window-runs")
+    runs = originals.select("text_hash", "text").mapInArrow(windows, "key long, text_hash long, place long, twice boolean")
+    runs = written(runs, "window-runs")
     shared = runs.groupBy("key").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("key")
-    repeated = runs.drop("twice").join(shared, "key").groupBy("document").agg(F.collect_set(F.struct("place", "key")).alias("runs"))
-    bodies = originals.join(repeated, "document").select("document", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("r"))
+    repeated = runs.drop("twice").join(shared, "key").groupBy("text_hash").agg(F.collect_set(F.struct("place", "key")).alias("runs"))
+    bodies = originals.join(repeated, "text_hash").select(*key, F.col("text").cast("binary").alias("text"), F.explode("runs").alias("r"))
     start, count = F.expr("CAST(r.place div 256 AS INT)"), F.expr("CAST(r.place % 256 AS INT)")
-    bodies = bodies.select("document", start.cast("long").alias("start"), "r.key", F.substring("text", start + 1, count + (width - 1)).alias("body"))
+    bodies = bodies.select(*key, start.cast("long").alias("start"), "r.key", F.substring("text", start + 1, count + (width - 1)).alias("body"))
     bodies = written(bodies, "repeated-text")
 
     # Equal pieces are indexed once; the later ones go whole.
-    place = F.struct("document", "start")
-    distinct = written(bodies.groupBy("key", "body").agg(F.min(place).alias("p")).select("key", "p.document", "p.start", "body"), "distinct-pieces")
-    later = bodies.join(distinct.select("document", "start"), ["document", "start"], "left_anti")
-    later = later.select("document", "start", (F.col("start") + F.octet_length("body")).alias("end"))
+    place = [*key, "start"]
+    distinct = written(bodies.groupBy("key", "body").agg(F.min(F.struct(*place)).alias("p")).select("key", "p.*", "body"), "distinct-pieces")
+    later = bodies.join(distinct.select(*place), place, "left_anti")
+    later = later.select(*place, (F.col("start") + F.octet_length("body")).alias("end"))
     buckets = distinct.count() // bucket_pieces + 1
-    spans = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInArrow(lambda t: _repeats(t, width), "document long, start long, end long")
-    spans = spans.union(later).union(copies).groupBy("document").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets))).applyInArrow(lambda t: _repeats(t, width), "document long, text_hash long, start long, end long")
+    spans = spans.union(later).union(copies).groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,5 +210,6 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100, bucket_pieces: i
                 values = [len(raw), len(raw) - len(kept), n]
                 yield pa.RecordBatch.from_arrays([rows.column(0), *[pa.array([v]) for v in values], pa.array([kept], pa.binary())], names=["document", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    out = texts.join(spans, "document", "left").mapInArrow(cut, "document long, n_bytes long, n_removed long, n_spans long, kept binary")
+    out = texts.join(spans, key, "left").select("document", "text", "starts", "ends")
+    out = out.mapInArrow(cut, "document long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.select(F.nullif("document", F.lit(2**63 - 1)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")

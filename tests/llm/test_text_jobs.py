@@ -77,6 +77,16 @@ def test_repeated_passages_match_brute_force(docs, rows, bucket):
         assert [*rest[:3], bytes(rest[3])] == wanted[d]
 
 
+def test_passages_of_different_texts_without_an_id_of_their_own(spark):
+    """Made-up texts: a long one with a copy without id, and others that share an id or have none."""
+    rng = random.Random(8)
+    long_, short, other, last = ("".join(rng.choices("abcdefgh ", k=n)) for n in (5000, 200, 300, 400))
+    rows = [(1, long_), (None, long_), (None, short), (None, other + long_[:150]), (2, other), (2, last), (2, last)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = [(1, 5000, 0, long_), (None, 5000, 5000, ""), (None, 200, 0, short), (None, 450, 450, ""), (2, 300, 0, other), (2, 400, 0, last), (2, 400, 0, last)]
+    same([(r["doc_id"], r["n_bytes"], r["n_removed"], bytes(r["kept"]).decode()) for r in found], wanted)
+
+
 def test_mix_meets_targets_and_limits(docs, rows):
     mix = mix_sources(docs).toPandas()
     size, target = plain.targets([(r[3], r[1]) for r in rows])
