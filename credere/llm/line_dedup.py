@@ -82,7 +82,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4)
     lines = written(lines, "lines")
     index = LineRuns()
     cuts = lines.approxQuantile("document", [k / batches for k in range(1, batches)], 0.01)
-    bounds = [None, *sorted({int(c) for c in cuts}), None]
+    # Cuts come as doubles, which round the key of rows without id up to 2^63; they go to the last batch.
+    bounds = [None, *sorted({min(int(c), 2**63 - 2) for c in cuts}), None]
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
         batch = lines if low is None else lines.where(F.col("document") > low)
         index.add_batch(batch if high is None else batch.where(F.col("document") <= high))

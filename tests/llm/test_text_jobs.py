@@ -60,6 +60,12 @@ def test_lines_held_earlier_are_dropped(docs, rows):
     same(out.select("doc_id", "n_lines", "n_dropped", "text").collect(), plain.kept_lines([r[:2] for r in rows]))
 
 
+def test_lines_of_many_rows_without_id(spark):
+    rows = [(None if k % 3 == 0 else k, f"a line of its own {k}\nshared by pairs {k // 2}") for k in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    same(drop_repeated_lines(table).select("doc_id", "n_lines", "n_dropped", "text").collect(), plain.kept_lines(rows))
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     found = near_duplicate_groups(docs, n=2)
     wanted = [(d, n, None if c == 2**63 - 1 else c) for d, n, c in plain.near_components([r[:2] for r in rows])]
