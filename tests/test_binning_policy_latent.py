@@ -93,6 +93,30 @@ def test_closest_first_pairs_matches_brute_force(steps):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("steps", [16, 100, 10**9])
+def test_pairs_of_a_score_range_are_those_of_all_offers(steps):
+    rng = np.random.default_rng(steps)
+    found = 0
+    for _ in range(300):
+        rows = [(i, int(rng.random() < rng.choice([0.2, 0.5])), float(np.round(rng.random() * steps) / steps)) for i in range(80)]
+        low, high = sorted(rng.choice([r[2] for r in rows], 2))
+        inside = [r for r in rows if low <= r[2] < high]
+        pairs = policy_jobs.closest_first_pairs(inside, 0.05, float(np.nextafter(low, -1)), high)
+        assert set(pairs) <= set(policy_jobs.closest_first_pairs(rows, 0.05))
+        found += len(pairs)
+    assert found > 1000
+
+
+def test_matching_in_ranges_leaves_no_pair(spark, tmp_path):
+    """Most offers share one score; the others face each other in two runs of one arm each."""
+    rows = [(i, i % 2, 0.5) for i in range(301)] + [(1000 + i, int(i < 40), 0.6 + i / 1024) for i in range(80)]
+    scored = spark.createDataFrame(rows, "offer_id long, treatment int, ps double")
+    pairs, rest = policy_jobs.match_closest_first(scored, 0.05, str(tmp_path), range_rows=50)
+    want = policy_jobs.closest_first_pairs(rows, 0.05)
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    assert rest.count() == len(rows) - 2 * len(want)
+
+
 def test_svd_coordinates_are_orthonormal(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     u = np.array([r["u"] for r in latent_jobs.svd_coordinates(spark, d).collect()])
