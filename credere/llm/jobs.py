@@ -11,6 +11,7 @@ from credere.llm.mixing import mix_sources
 from credere.llm.near_duplicates import near_duplicate_groups as group_near_duplicates
 from credere.llm.packing import pack_sequences
 from credere.llm.repeated_passages import remove_repeated_passages
+from credere.llm.repeated_spans import remove_repeated_spans
 from credere.llm.text_quality import judge_texts
 from credere.llm.tokens import vocabulary_file
 from credere.llm.top_k import top_scores, whole_vectors
@@ -97,3 +98,9 @@ def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataF
     """What is left of each document without strings of 100 bytes that stand earlier in the corpus."""
     kept = remove_repeated_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without sequences of 13 words that an earlier document holds."""
+    kept = remove_repeated_spans(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

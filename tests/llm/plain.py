@@ -128,3 +128,15 @@ def base_quality(text):
         count[w] = count.get(w, 0) + 1
     repeated = {i + k for i, w in enumerate(windows) if count[w] > 1 for k in range(3)}
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+
+
+def text_without_repeated_spans(docs, window=13):
+    """(doc_id, n_words, n_removed, remaining words): words of windows that an earlier document holds go."""
+    seen, out = set(), {}
+    for k in sorted(range(len(docs)), key=lambda k: order(docs[k][0])):
+        words = WORD.findall(docs[k][1] or "")
+        windows = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
+        gone = {i + j for i, w in enumerate(windows) if w in seen for j in range(window)}
+        seen.update(windows)
+        out[k] = (docs[k][0], len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
+    return [out[k] for k in range(len(docs))]
