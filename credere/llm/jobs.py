@@ -13,6 +13,7 @@ from credere.llm.packing import pack_sequences
 from credere.llm.repeated_passages import remove_repeated_passages
 from credere.llm.repeated_spans import remove_repeated_spans
 from credere.llm.text_quality import judge_texts
+from credere.llm.token_alignment import align_tokenizers
 from credere.llm.tokens import vocabulary_file
 from credere.llm.top_k import top_scores, whole_vectors
 from credere.llm.url_filter import url_verdicts
@@ -104,3 +105,8 @@ def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFram
     """What is left of each document without sequences of 13 words that an earlier document holds."""
     kept = remove_repeated_spans(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level vocabulary and one of pieces line up in each document, and how usual their pairs are."""
+    return align_tokenizers(table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import re
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,3 +141,37 @@ def text_without_repeated_spans(docs, window=13):
         seen.update(windows)
         out[k] = (docs[k][0], len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
     return [out[k] for k in range(len(docs))]
+
+
+def aligned_tokens(docs, encode_a, encode_b):
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups): ``encode`` returns ids with their bytes."""
+    linked, rows, count = [], [], {}
+    for _, text in docs:
+        a, b = (encode(text) if text else [] for encode in (encode_a, encode_b))
+        if not b"".join(x for _, x in a) == b"".join(x for _, x in b) == f" {text}".encode():
+            a = b = []
+        ends = [dict(zip(itertools.accumulate(len(x) for _, x in side), range(1, len(side) + 1))) for side in (a, b)]
+        cuts = [(0, 0)] + [(ends[0][e], ends[1][e]) for e in ends[0] if e in ends[1]]
+        groups = [(a[i:k], b[j:m]) for (i, j), (k, m) in itertools.pairwise(cuts)]
+        linked.append([(x[-1][0], y[-1][0]) for x, y in groups])
+        rows.append((len(a), len(b), ";".join("|".join(",".join(str(i) for i, _ in side) for side in g) for g in groups)))
+        for pair in linked[-1]:
+            count[pair] = count.get(pair, 0) + 1
+    highest = {}
+    for (_, b), n in count.items():
+        highest[b] = max(n, highest.get(b, 0))
+    sums = [(len(x), len(x), sum(count[p] == highest[p[1]] for p in x), sum(count[p] for p in x)) for x in linked]
+    return [(d[0], *r[:2], *s, r[2]) for d, r, s in zip(docs, rows, sums, strict=True)]
+
+
+def hard_negatives(rows, anchors, positives=5, negatives=3, low=50, high=95):
+    """(anchor, positive, rank, negative, positive score, negative score) of rows (id, label, vector), by sorting all scores."""
+    out = []
+    for a, label, v in rows:
+        if a not in anchors:
+            continue
+        scores = sorted((-sum(x * y for x, y in zip(v, w, strict=True)), i, other) for i, other, w in rows if i != a)
+        for s, p, _ in [x for x in scores if x[2] == label][:positives]:
+            fits = [x for x in scores if x[2] != label and low * -s <= 100 * -x[0] <= high * -s][:negatives]
+            out += [(a, p, n + 1, i, -s, -t) for n, (t, i, _) in enumerate(fits)]
+    return out
