@@ -286,6 +286,37 @@ def variable_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def variable_analysis(df: DataFrame, target: str) -> DataFrame:
+    """Profile and Kolmogorov-Smirnov separation of every column but ``target``, one row each.
+
+    Numbers have moments, extremes and ``ks``, the largest gap between the distributions of good and bad rows
+    (NULL if either has no value). Other columns have the number of distinct values, compared as stored."""
+    fields = [f for f in df.schema.fields if f.name != target]
+    numbers = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
+    aggs, parts = [F.count("*").alias("rows")], []
+    for k, f in enumerate(fields):
+        value = _present(f)
+        aggs.append(F.count(value).alias(f"count_{k}"))
+        number = value.cast("double") if f.name in numbers else F.lit(None).cast("double")
+        aggs += [fn(number).alias(f"{name}_{k}") for name, fn in (("mean", F.avg), ("sd", F.stddev_samp), ("min", F.min), ("max", F.max))]
+        # Two hashes stand for a value, so that long texts are not shuffled.
+        hashes = [F.when(value.isNotNull(), F.xxhash64(F.lit(seed), value)) for seed in (0, 1)]
+        aggs.append((F.lit(None).cast("long") if f.name in numbers else F.count_distinct(*hashes)).alias(f"unique_{k}"))
+        columns = [F.col(f"{name}_{k}").alias(name) for name in ("count", "mean", "sd", "min", "max", "unique")]
+        parts.append(F.struct(F.lit(f.name).alias("column_name"), *columns))
+    rows = df.agg(*aggs).select("rows", F.inline(F.array(*parts)))
+    gaps = target_separation(df, numbers, target).select("column_name", "ks")
+    missing = F.try_divide(F.col("rows") - F.col("count"), "rows")
+    return rows.join(gaps, "column_name", "left").select(
+        "column_name", "count", missing.alias("missing_rate"), "mean", "sd", "min", "max", "ks", F.col("unique").alias("unique_count")
+    )
+
+
+def _present(field: T.StructField) -> Column:
+    """The column, with NaN as NULL."""
+    return nan_to_null(field.name) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else F.col(field.name)
+
+
 def detect_categoricals(df: DataFrame, max_ratio: float = 0.5) -> DataFrame:
     """String columns whose distinct-to-row ratio is below ``max_ratio`` are categorical."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

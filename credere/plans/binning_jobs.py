@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.operators import binning, metrics, scorecard
+from credere.operators import binning, metrics, scorecard, strategy
 from credere.operators.mart import dev_flag
 from credere.plans.common import applications_mart, mature_mart, small_table_rows
 from credere.session import work_dir
@@ -94,6 +94,20 @@ def score_with_fixed_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.select("app_id", scorecard.points_expression(bins, points).alias("score"))
 
 
+def graded_card_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores under the fixed card, in reverse as well, with a grade; the rows per grade are written to the job's folder.
+
+    The reversed score is what the row lacks to the card's maximum, so it rises with risk and is never negative."""
+    bins, card = _fixed_card(mature_mart(spark, data_dir))
+    points = scorecard.card_points(card)
+    best = sum(max(of.values()) for of in points.values())
+    score = scorecard.points_expression(bins, points)
+    scored = applications_mart(spark, data_dir).select("app_id", score.alias("score"))
+    graded = scored.select("app_id", "score", (best - F.col("score")).alias("reverse_score"), strategy.grade_by_ranges(600 + F.col("score")).alias("grade"))
+    write_mart(graded.groupBy("grade").count(), os.path.join(work_dir(spark, "graded_scores"), "grades"))
+    return graded
+
+
 def decile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rule per decile of each numeric variable: hits, bad rate, support and lift."""
     mature = mature_mart(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from credere.functions.expressions import nans_as_nulls
 from credere.operators import profile
 from credere.operators.mart import with_period
+from credere.operators.rank_correlation import rank_correlations
 from credere.plans.common import applications_mart, mature_mart, small_table_rows
 from credere.sources.tables import load_table
 
@@ -56,6 +57,16 @@ def mart_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.correlation_pairs(mart, NUMERIC + ["debt_ratio"], 0.9)
 
 
+def mart_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's and Kendall's coefficients of the same pairs, which outliers and skew don't distort; ``high`` at |r| >= 0.8."""
+    return rank_correlations(applications_mart(spark, data_dir), [*NUMERIC, "debt_ratio"], 0.8)
+
+
+def application_variable_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per application column: its profile and how well it separates good from bad applications."""
+    return profile.variable_analysis(applications_mart(spark, data_dir, ratios=False), TARGET)
+
+
 def correlated_feature_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features dropped for |r| >= 0.8 with an earlier feature in a fixed order."""
     mart = applications_mart(spark, data_dir)

@@ -8,9 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credere.operators import rule_mining
 from credere.operators import rules as R
+from credere.operators.binning import fit_quantile_bins
 from credere.operators.mart import NUMERIC_FEATURES, dev_flag, with_period
 from credere.operators.metrics import auc
+from credere.operators.monitoring import rule_overlap
 from credere.plans.common import applications_mart, mature_mart, small_table_rows
 from credere.session import work_dir
 from credere.sources.files import write_mart
@@ -64,6 +67,31 @@ def searched_rules(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+MINED_VARS = ["income", "total_debt", "overdue_cnt", "inquiry_cnt_6m", "age", "debt_ratio", "util_rate"]
+
+
+def mined_bin_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rules from deciles of single variables and from sets of quintiles, the top 50 of each by lift.
+
+    A set of quintiles needs 5% of all rows as bad ones and a bad rate of 30%. The rules are also written to the job's folder."""
+    mature = mature_mart(spark, data_dir).select(TARGET, *MINED_VARS)
+    rows, bad = mature.agg(F.count("*"), F.count_if(F.col(TARGET) == 1)).first()
+    deciles, quintiles = (fit_quantile_bins(mature, MINED_VARS, n) for n in (10, 5))
+    single = rule_mining.single_bins(mature, deciles, TARGET)
+    sets = rule_mining.frequent_sets(mature, quintiles, TARGET, 0.05 * rows).where(F.col("bad") >= 0.3 * F.col("total"))
+    rules = rule_mining.ranked_rules(single, "woe_rule", deciles, rows, bad, "total").union(
+        rule_mining.ranked_rules(sets, "association", quintiles, rows, bad, "bad")
+    )
+    path = os.path.join(work_dir(spark, "mined_rules"), "rules")
+    write_mart(rules, path)
+    return spark.read.parquet(path)
+
+
+def policy_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair of policy rules hits the same applications, to find redundant rules."""
+    return rule_overlap(applications_mart(spark, data_dir), policy_rules(spark, data_dir), TARGET)
+
+
 def policy_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, goods and bads of each policy override rule on development and validation samples."""
     mature = with_period(mature_mart(spark, data_dir))
