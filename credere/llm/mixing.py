@@ -3,8 +3,8 @@
 Each source's documents are shuffled by hash and laid end to end, and that stream is cut into
 blocks of equal word counts. Multiples of the golden ratio, taken modulo one, spread over the
 unit interval more evenly than random points; mapped through the sources' cumulative weights,
-they say which source fills each slot of the mix. The r-th slot of a source takes its r-th block,
-starting over after the last one.
+they say which source fills each slot of the mix, and so how many slots it gets. The r-th slot of a
+source takes its r-th block, starting over after the last one.
 """
 
 from __future__ import annotations
@@ -59,14 +59,14 @@ def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int)
     return sizes.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def slot_sources(spark, sources: DataFrame, slots: int, n_sources: int) -> DataFrame:
+def slot_sources(spark, sources: DataFrame, words: int, slots: int, n_sources: int) -> DataFrame:
     """``slot`` and ``source_no`` of the mix: golden-ratio points mapped through cumulative shares.
 
-    ``sources`` has ``source_no`` and ``slots``. The unit interval is cut into cells, so that each
+    ``sources`` has ``source_no`` and its ``words`` of all ``words``. The unit interval is cut into cells, so that each
     point is compared only with the few sources whose interval meets its cell."""
     cells = 4 * n_sources
-    upto = F.sum("slots").over(Window.orderBy("source_no"))
-    spans = sources.where("slots > 0").select("source_no", (upto / slots).alias("high"), ((upto - F.col("slots")) / slots).alias("low"))
+    upto = F.sum("words").over(Window.orderBy("source_no"))
+    spans = sources.where("words > 0").select("source_no", (upto / words).alias("high"), ((upto - F.col("words")) / words).alias("low"))
     first, last = F.floor(F.col("low") * cells), F.least(F.floor(F.col("high") * cells), F.lit(cells - 1))
     spans = spans.withColumn("cell", F.explode(F.sequence(first, last)))
     point = (F.col("slot") + 1) * F.lit(GOLDEN)
@@ -76,36 +76,29 @@ def slot_sources(spark, sources: DataFrame, slots: int, n_sources: int) -> DataF
     return points.join(F.broadcast(spans) if n_sources <= CHUNK_ROWS else spans, "cell").where(inside).select("slot", "source_no")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, block_words: int = 128) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3, block_words: int = 32) -> DataFrame:
     """How much of each document a mix by source weight takes.
 
-    Returns ``doc_id``, ``source``, ``text_hash``, ``size`` (words), ``source_size``, ``target``
-    and ``taken``: the words that the mix takes from the document, counting repeats. A source's
-    words come to its target rounded to whole words, and documents are taken whole but for one at
-    most per source. The same documents give the same mix, however they are partitioned. A NULL
-    text has no words and is never taken; a NULL source is a source of its own, the last one."""
+    Returns ``doc_id``, ``source``, ``text_hash``, ``size`` (words), ``source_size``, ``target``, ``taken`` (the
+    words that the mix takes from the document, counting repeats) and ``slots``, the places in the mix at which the
+    document begins. The points decide how many slots a source gets, so its words come to its target but for a few
+    blocks; slots after ``max_epochs`` rounds through a source stay empty. The same documents give the same mix,
+    however they are partitioned. A NULL text has no words and is never taken; a NULL source is a source of its
+    own, the last one."""
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size"))
     sized = written(sized, "sizes")
     targets = written(source_targets(sized, weights, max_epochs), "targets")
-    words, blocks = F.round("target").cast("long"), F.ceil(F.col("source_size") / block_words)
-    plan = targets.where("source_size > 0").withColumns({"words": words, "blocks": blocks})
-    plan = plan.withColumns({"epochs": F.expr("words div source_size"), "rest": F.expr("words % source_size")})
-    plan = plan.withColumn("slots", F.expr(f"epochs * blocks + ceil(rest / {block_words})"))
-    facts = plan.agg(F.coalesce(F.sum("slots"), F.lit(0)), F.count("*")).first()
-    rows, (slots, n_sources) = sized.count(), facts
+    plan = targets.where("source_size > 0").withColumn("words", F.round("target").cast("long"))
+    plan = plan.withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+    words, n_sources = plan.agg(F.coalesce(F.sum("words"), F.lit(0)), F.count("*")).first()
+    rows = sized.count()
     small = F.broadcast if n_sources <= CHUNK_ROWS else (lambda df: df)
 
-    # The r-th slot of a source; points miss a source's exact number of slots by a few, which are cut or added at the end.
-    ranked = slot_sources(spark, plan, slots, max(1, n_sources)).withColumn("one", F.lit(1))
+    ranked = slot_sources(spark, plan, words, -(-words // block_words), max(1, n_sources)).withColumn("one", F.lit(1))
     ranked = running_total(ranked, "source_no", F.expr(f"slot div {CHUNK_ROWS}"), ["slot"], "one", "rank")
-    had = ranked.groupBy("source_no").agg(F.count("*").alias("had"))
-    short = plan.join(had, "source_no", "left").withColumn("had", F.coalesce("had", F.lit(0))).where("had < slots")
-    added = short.select("source_no", F.explode(F.sequence(F.col("had"), F.col("slots") - 1)).alias("rank"))
-    taken = ranked.select("source_no", "rank").union(added).join(small(plan), "source_no").where("rank < slots")
-    cut = F.expr(f"IF(rank = slots - 1 AND rest > 0, rest - (rank % blocks) * {block_words}, NULL)")
-    taken = taken.select("source_no", F.expr("rank % blocks").alias("block"), cut.alias("cut"))
-    taken = taken.groupBy("source_no", "block").agg(F.count(F.when(F.col("cut").isNull(), 1)).alias("times"), F.coalesce(F.max("cut"), F.lit(0)).alias("cut"))
+    taken = ranked.join(small(plan.select("source_no", "blocks")), "source_no").where(F.col("rank") < max_epochs * F.col("blocks"))
+    taken = taken.groupBy("source_no", F.expr("rank % blocks").alias("block")).agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
     # Documents in the order of their hash, and the part of each block that they fill.
     named = sized.join(small(targets), sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -117,21 +110,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     low = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     high = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
     parts = parts.select("source_no", "start", "block", low.alias("low"), high.alias("high")).join(taken, ["source_no", "block"])
-    part = F.col("times") * (F.col("high") - F.col("low")) + F.greatest(F.least("high", "cut") - F.col("low"), F.lit(0))
-    sums = parts.groupBy("source_no", "start").agg(F.sum(part).alias("taken")).withColumn("has_words", F.lit(True))
+    part = F.size("slots") * (F.col("high") - F.col("low"))
+    first = F.when(F.col("block") == F.expr(f"start div {block_words}"), F.col("slots"))
+    sums = parts.groupBy("source_no", "start").agg(F.sum(part).alias("taken"), F.flatten(F.collect_list(first)).alias("slots")).withColumn("has_words", F.lit(True))
     out = named.withColumn("has_words", F.col("size") > 0).join(sums, ["source_no", "start", "has_words"], "left")
-    return out.select("doc_id", "source", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return out.select("doc_id", "source", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("slots", F.array().cast("array<long>")).alias("slots"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int = 3) -> DataFrame:
-    """``docs`` as the mix takes them: a row for each time, none for documents that it leaves out.
+    """``docs`` as the mix takes them, in its order: a row for each time, none for documents that it leaves out.
 
-    A document of which the mix takes a part counts to the nearest whole number of times. Documents
+    A document of which the mix takes a part counts to the nearest whole number of times. Each time
+    stands at the slot where the document begins, so its repeats lie apart and the sources alternate. Documents
     without words are left out."""
     key = [F.col("doc_id").alias("k1"), F.col("source").alias("k2"), F.col("text_hash").alias("k3")]
     mix = mix_sources(docs, weights, max_epochs).where("size > 0").groupBy(*key)
-    times = mix.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).where("times > 0")
+    mix = mix.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"), F.flatten(F.collect_list("slots")).alias("slots"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("k1")) & F.col("source").eqNullSafe(F.col("k2")) & (F.col("text_hash") == F.col("k3"))
-    taken = rows.join(times, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-    return taken.select("row.*")
+    copies = F.transform(F.sequence(F.lit(1), F.col("times")), lambda n: F.get("slots", n - 1))
+    taken = rows.join(mix.where("times > 0"), same).select("row", F.explode(copies).alias("slot"))
+    return taken.repartitionByRange("slot").sortWithinPartitions("slot").select("row.*")

@@ -1,5 +1,6 @@
 """The text operators against plain single-machine versions, on small rows made up for the test."""
 
+import itertools
 import os
 import random
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from credere.llm import mixing
 from credere.llm.language_id import predict_languages, train_network
 from credere.llm.line_dedup import drop_repeated_lines
 from credere.llm.mixing import mix_sources, mixed_documents
@@ -94,18 +96,39 @@ def test_passages_of_different_texts_without_an_id_of_their_own(spark):
 
 
 def test_mix_meets_targets_and_limits(docs, rows):
-    mix = mix_sources(docs).toPandas()
+    """Points fall a few slots beside a source's share, so its words may miss the target by as many blocks."""
+    mix = mix_sources(docs, block_words=8).toPandas()
     size, target = plain.targets([(r[3], r[1]) for r in rows])
     for source, of in mix.groupby(mix["source"].fillna("none")):
         name = None if source == "none" else source
         assert of["source_size"].iloc[0] == size[name] == of["size"].sum()
         assert of["target"].iloc[0] == pytest.approx(target[name])
-        assert of["taken"].sum() == pytest.approx(target[name], abs=1)
+        assert of["taken"].sum() == pytest.approx(target[name], abs=3 * 8)
     assert (mix["taken"] <= 3 * mix["size"]).all()
-    again = mix_sources(docs.repartition(5)).toPandas()
+    again = mix_sources(docs.repartition(5), block_words=8).toPandas()
     order = ["doc_id", "taken"]
     assert mix.sort_values(order)[order].reset_index(drop=True).equals(again.sort_values(order)[order].reset_index(drop=True))
-    assert mixed_documents(docs).columns == docs.columns
+
+
+def test_points_of_the_schedule_decide_the_mix(spark, docs, monkeypatch):
+    """With one word a block, the slots of a source are its words, so the points can be counted by hand."""
+    table = spark.createDataFrame([(k, "w " * 40, "ab"[k % 2]) for k in range(10)], "doc_id long, text string, source string")
+    found = {r["source"]: r["n"] for r in mix_sources(table, (5, 2), block_words=1).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    low = round(400 * 5 / 7) / 400
+    points = [(k + 1) * mixing.GOLDEN % 1 for k in range(400)]
+    assert found == {"a": sum(p < low for p in points), "b": sum(p >= low for p in points)}
+    before = mix_sources(docs).agg(F.sum(F.hash("doc_id", "taken"))).first()
+    monkeypatch.setattr(mixing, "GOLDEN", 0.0137)
+    assert mix_sources(docs).agg(F.sum(F.hash("doc_id", "taken"))).first() != before
+
+
+def test_mixed_documents_follow_the_schedule(spark):
+    """Repeats of a document lie apart, and sources alternate."""
+    table = spark.createDataFrame([(k, f"{k} " * 40, "ab"[k % 5 == 0]) for k in range(50)], "doc_id long, text string, source string")
+    mixed = [(r["doc_id"], r["source"]) for r in mixed_documents(table, (1, 1)).collect()]
+    assert mixed_documents(table).columns == table.columns
+    assert all(a[0] != b[0] for a, b in itertools.pairwise(mixed))
+    assert sum(a[1] != b[1] for a, b in itertools.pairwise(mixed)) > len(mixed) / 3
 
 
 def test_packed_pieces_give_back_all_ids(docs, rows):
