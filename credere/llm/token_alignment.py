@@ -14,7 +14,7 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
-from itertools import groupby, repeat
+from itertools import chain, compress, groupby, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -80,26 +80,32 @@ class Aligner:
         # The byte-level alphabet: printable Latin-1 characters stand for their own byte, others follow from 256 on.
         own = [b for b in range(256) if chr(b) in ByteLevel.alphabet()]
         byte_of = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in own)}
-        self.bytes_a = {i: bytes(byte_of[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in byte_of for c in t)}
-        pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.bytes_b = {i: bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
+        tokens = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size(with_added_tokens=False))]
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.bytes_a = [bytes(byte_of[c] for c in t) if set(t) <= byte_of.keys() else b"" for t in tokens]
+        self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
         self.known: dict[int, tuple | None] = {}
 
-    def align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple | None:
-        parts_a, parts_b = ([table.get(i, b"") for i in ids] for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)))
-        if b"".join(parts_a) != b"".join(parts_b) or b"".join(parts_a) != f" {text}".encode():
-            return None
-        groups, pairs = [], []
-        i = j = from_a = from_b = end_a = end_b = 0
-        while i < len(ids_a):
-            end_a, i = end_a + len(parts_a[i]), i + 1
-            while end_b < end_a:
-                end_b, j = end_b + len(parts_b[j]), j + 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, ids_a[from_a:i]))}|{','.join(map(str, ids_b[from_b:j]))}")
-                pairs.append(ids_b[j - 1] % PARTS << PART_BIT | ids_b[j - 1] << 32 | ids_a[i - 1])
-                from_a, from_b = i, j
-        return len(ids_a), len(ids_b), ";".join(groups), np.array(pairs, np.uint64).tobytes()
+    def align(self, texts: list[str]) -> list[tuple | None]:
+        """The result of each text. All of them are laid end to end, so that common ends are found at once."""
+        found_a = [x.ids for x in self.a.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+        found_b = self.b.encode(texts, num_threads=1)
+        spelled = [
+            b"".join([self.bytes_a[i] for i in a]) == f" {t}".encode() == b"".join([self.bytes_b[i] for i in b])
+            for t, a, b in zip(texts, found_a, found_b, strict=True)
+        ]
+        good_a, good_b = list(compress(found_a, spelled)), list(compress(found_b, spelled))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (good_a, good_b))
+        _, at_a, at_b = np.intersect1d(np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b]), True, True)
+        last_a, last_b = ids_a[at_a], ids_b[at_b]
+        pairs = (last_b % PARTS << PART_BIT | last_b << 32 | last_a).astype(np.uint64).tobytes()
+        names = [[",".join(x[i:j]) for i, j in pairwise([0, *(at + 1).tolist()])] for x, at in ((list(map(str, ids_a.tolist())), at_a), (list(map(str, ids_b.tolist())), at_b))]
+        groups = [f"{a}|{b}" for a, b in zip(*names, strict=True)]
+        # A text ends where its last token does, which ends a group.
+        upto = np.append(0, np.searchsorted(at_a, np.cumsum([len(a) for a in good_a], dtype=int) - 1) + 1).tolist()
+        results = ((len(a), len(b), ";".join(groups[i:j]), pairs[8 * i : 8 * j]) for a, b, (i, j) in zip(good_a, good_b, pairwise(upto), strict=True))
+        return [next(results) if good else None for good in spelled]
 
     def __call__(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple | None]]:
         """The text number and result number of each stretch, and the results."""
@@ -113,9 +119,7 @@ class Aligner:
         new = [k for k, h in enumerate(keys) if h not in self.known]
         texts = [data[starts[first[k]] : ends[first[k]]].decode() for k in new]
         if texts:
-            found = self.a.encode_batch([f" {t}" for t in texts], add_special_tokens=False)
-            for k, text, a, b in zip(new, texts, found, self.b.encode(texts, num_threads=1), strict=True):
-                self.known[keys[k]] = self.align(text, a.ids, b)
+            self.known.update(zip([keys[k] for k in new], self.align(texts), strict=True))
         return owner, which, [self.known[h] for h in keys]
 
 
