@@ -17,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credere.functions.prefix import running_totals
+from credere.llm.mixing import running_total
 from credere.llm.native_text import document_key
 from credere.llm.storage import written
 from credere.llm.text_arrays import ngram_hashes, span_hashes, text_slices, word_spans
 
 #: Words in the runs that key a window.
 KEY_WORDS = 4
-#: Numbers that a broadcast table holds at most, 32 MB; larger tables are joined by a shuffle.
-BROADCAST_NUMBERS = 4_000_000
+#: Copies and paths that are broadcast at most, some 50 MB; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+#: The same for keys, which are one number each.
+BROADCAST_KEYS = 4_000_000
+#: Places whose edges one task joins into paths; a path that crosses the border becomes two.
+CHUNK_PLACES = 1_000_000
 KEY = ["document", "text_hash"]
 
 
@@ -56,10 +60,6 @@ def _lists(values: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(count + 1)).astype(np.int32), values)
 
 
-def _small(df: DataFrame, numbers: int) -> DataFrame:
-    return F.broadcast(df) if numbers <= BROADCAST_NUMBERS else df
-
-
 def _shared_keys(texts: DataFrame, window: int) -> DataFrame:
     """Each text's window keys that stand more than once in the corpus, as ``keys``."""
 
@@ -74,7 +74,7 @@ def _shared_keys(texts: DataFrame, window: int) -> DataFrame:
     keys = texts.mapInArrow(keyed, "document long, text_hash long, keys array<long>")
     keys = written(keys.withColumn("keys", F.array_distinct("keys")), "window-keys").select(*KEY, F.explode("keys").alias("key"))
     shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    return keys.join(_small(shared, shared.count()), "key").groupBy(*KEY).agg(F.collect_list("key").alias("keys"))
+    return keys.join(F.broadcast(shared) if shared.count() <= BROADCAST_KEYS else shared, "key").groupBy(*KEY).agg(F.collect_list("key").alias("keys"))
 
 
 def _graph(texts: DataFrame, window: int) -> DataFrame:
@@ -105,14 +105,14 @@ def _graph(texts: DataFrame, window: int) -> DataFrame:
 def _paths(graph: DataFrame) -> DataFrame:
     """Unbranched paths of edges that several texts hold: ``edge`` (the first), ``source`` (its smallest place) and ``edges`` (their number)."""
     ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after") for f in (F.min, F.max)]
-    edges = graph.groupBy("edge").agg(F.min("place").alias("source"), F.min("base").alias("base"), F.max("base").alias("last"), *ends)
+    edges = graph.groupBy("edge").agg(F.min("place").alias("source"), F.max("base").alias("last"), *ends)
     only = [F.when(F.col(f"min_{c}") == F.col(f"max_{c}"), F.col(f"min_{c}")).alias(c) for c in ("before", "after")]
-    edges = edges.where("last > source").select("edge", "source", "base", *only)
-    along = Window.partitionBy("base").orderBy("source")
+    edges = edges.where("last > source").select("edge", "source", *only).withColumn("chunk", F.expr(f"source div {CHUNK_PLACES}"))
+    along = Window.partitionBy("chunk").orderBy("source")
     joined = (F.lag("edge").over(along) == F.col("before")) & (F.lag("after").over(along) == F.col("edge"))
     heads = F.when(F.coalesce(joined, F.lit(False)), 0).otherwise(1)
     numbered = edges.withColumn("head", heads).withColumn("path", F.sum("head").over(along))
-    return numbered.groupBy("base", "path").agg(F.min_by("edge", "source").alias("edge"), F.min("source").alias("source"), F.count("*").alias("edges")).drop("base", "path")
+    return numbered.groupBy("chunk", "path").agg(F.min_by("edge", "source").alias("edge"), F.min("source").alias("source"), F.count("*").alias("edges")).drop("chunk", "path")
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -131,24 +131,21 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     firsts = whole.groupBy("text_hash", "b").agg(F.min("document").alias("document"))
     copies = written(whole.join(firsts, [*KEY, "b"], "left_anti").select(*KEY), "copies")
     # A text has fewer words than bytes, so sums of bytes leave room for a place for each word.
-    # Rows without id share their key; their hashes spread them over the tasks that sum.
-    no_id = F.col("document") == 2**63 - 1
-    spread = F.when(no_id, F.lit(2.0**63) * (2 + F.col("text_hash") / 2.0**63)).otherwise(F.col("document").cast("double"))
-    sized = whole.join(firsts, [*KEY, "b"], "left_semi").withColumns({"order": spread, "size": F.col("size") + 1})
-    bases = running_totals(sized, [], "order", ["size"], n_buckets=None, tie_cols=KEY)
-    bases = written(bases.select(*KEY, (F.col("cum_size") - F.col("size")).alias("base")), "bases")
-
-    originals = texts.join(_small(copies, 2 * copies.count()), KEY, "left_anti")
-    keys = written(_shared_keys(originals, window).join(bases, KEY), "text-keys")
-    numbers = keys.agg(F.coalesce(F.sum(F.size("keys") + 3), F.lit(0))).first()[0]
-    graph = _graph(originals.join(_small(keys, numbers), KEY), window)
+    ordered = whole.join(firsts, [*KEY, "b"], "left_semi").select(*KEY, F.lit(0).alias("all"), (F.col("size") + 1).alias("size"))
+    ordered = written(ordered.repartitionByRange(*KEY).withColumn("part", F.spark_partition_id()), "ordered-texts")
+    bases = written(running_total(ordered, "all", F.col("part"), KEY, "size", "base").select(*KEY, "base"), "bases")
+
+    copied = copies.count()
+    originals = texts.join(F.broadcast(copies) if copied <= BROADCAST_ROWS else copies, KEY, "left_anti")
+    keys = _shared_keys(originals, window).join(bases, KEY)
+    graph = _graph(originals.join(keys.hint("merge"), KEY), window)
     paths = written(_paths(graph), "paths")
-    repeats = graph.select("edge", "place", "base").join(_small(paths, 3 * paths.count()), "edge").where("base > source")
+    few = paths.count() <= BROADCAST_ROWS
+    repeats = graph.select("edge", "place", "base").join(F.broadcast(paths) if few else paths, "edge").where("base > source")
     repeats = repeats.groupBy("base").agg(F.collect_set(F.struct((F.col("place") - F.col("base")).alias("start"), (F.col("edges") + window - 1).alias("words"))).alias("spans"))
     spans = repeats.join(bases, "base").select(*KEY, F.col("spans.start").alias("starts"), F.col("spans.words").alias("lengths"), F.lit(False).alias("copy"))
     nothing = F.array().cast("array<long>")
     spans = written(spans.union(copies.select(*KEY, nothing, nothing, F.lit(True))), "spans")
-    numbers = spans.agg(F.coalesce(F.sum(2 * F.size("starts") + 3), F.lit(0))).first()[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,6 +169,6 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
                 columns = [rows.column(0), pa.array(n_words), pa.array(n_words - np.diff(last)), pa.array(kept, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=["document", "n_words", "n_removed", "kept"])
 
-    out = texts.join(_small(spans, numbers), KEY, "left").select("document", "text", "starts", "lengths", "copy")
+    out = texts.join(spans.hint("merge"), KEY, "left").select("document", "text", "starts", "lengths", "copy")
     out = out.mapInArrow(cut, "document long, n_words long, n_removed long, kept string")
     return out.select(F.nullif("document", F.lit(2**63 - 1)).alias("doc_id"), "n_words", "n_removed", "kept")

@@ -26,9 +26,10 @@ def made_up_texts() -> list[tuple]:
     return [(k * 2 - 50, t, "clash", k, None) for k, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("broadcast, window", [(4_000_000, 13), (0, 13), (4_000_000, 3)])
+@pytest.mark.parametrize("broadcast, window", [(1_000_000, 13), (0, 13), (1_000_000, 3)])
 def test_repeated_spans_match_brute_force(spark, monkeypatch, broadcast, window):
-    monkeypatch.setattr(repeated_spans, "BROADCAST_NUMBERS", broadcast)
+    monkeypatch.setattr(repeated_spans, "BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(repeated_spans, "BROADCAST_KEYS", broadcast)
     rows = made_up_texts()
     found = remove_repeated_spans(spark.createDataFrame(rows, COLUMNS).repartition(3), window).collect()
     assert sorted(map(tuple, found)) == sorted(plain.text_without_repeated_spans([r[:2] for r in rows], window))
