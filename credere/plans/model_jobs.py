@@ -547,10 +547,10 @@ CONTRIB_FEATURES = ["debt_ratio", "overdue_cnt", "inquiry_cnt_6m", "util_rate",
 
 
 def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per row and feature ``coef * (x - train mean)`` of a logistic model on train medians, plus a
+    """Per labelled row and feature ``coef * (x - train mean)`` of a logistic model on train medians, plus a
     bias ``intercept + sum coef * mean``; together they sum to the row's log-odds."""
-    mart = applications_mart(spark, data_dir)
-    train = mature_mart(spark, data_dir).where(dev_flag())
+    mart = mature_mart(spark, data_dir)
+    train = mart.where(dev_flag())
     med = M.train_medians(train, CONTRIB_FEATURES)
     m = M.classifier_pipeline(train, CONTRIB_FEATURES, LogisticRegression(maxIter=100), impute=med)
     lr = m.stages[-1]
