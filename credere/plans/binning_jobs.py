@@ -127,19 +127,19 @@ def decile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_points_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_points_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A points scorecard for default: decile WOE bins, an IV screen and a logistic fit on the
     development period, with a base row holding the intercept's points.
 
     The card, the frozen bin edges, and AUC, Gini and KS of the summed points on the development and
-    validation periods are written to the job's folder."""
+    validation periods are written to ``out_dir``, the job's own folder if not given."""
     mature = mature_mart(spark, data_dir)
     train = mature.where(dev_flag())
     feats = ["requested_amount", "income", "total_debt", "used_limit", "credit_limit", "overdue_cnt",
              "inquiry_cnt_6m", "age", "fraud_flag", "debt_ratio", "util_rate"]
     card, bins, base, *_ = scorecard.fit_logistic_scorecard(train, feats, TARGET, 10, 0.02, 600.0, 20.0)
     points = scorecard.points_expression(bins, scorecard.card_points(card.where("variable <> 'base'")), base)
-    folder = work_dir(spark, "points_scorecard")
+    folder = out_dir or work_dir(spark, "points_scorecard")
     write_mart(card, os.path.join(folder, "card"))
     edges = [(v, [float(e) for e in b.edges]) for v, b in bins.items()]
     write_mart(spark.createDataFrame(edges, "variable string, edges array<double>"), os.path.join(folder, "edges"))

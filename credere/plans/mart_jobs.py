@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from credere.operators.versions import latest_by_key
 from credere.plans.common import applications_mart, small_table_rows
 from credere.session import work_dir
 from credere.sources import files, incremental
-from credere.sources.http import json_batches
+from credere.sources.http import Transport, json_batches, post_batches, urllib_transport
 from credere.sources.tables import load_table
 
 #: Numeric mart fields that are imputed and clipped (keys and the target never are).
@@ -45,7 +46,6 @@ def resolve_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "app_id", "loaded_at", "cust_id", "applied_at", "base_dt", "income", "default_yn"
     )
     out = latest_by_key(apps, ["app_id"], ["loaded_at"], count_rows="n_rows", count_versions="n_versions")
-    out = nans_as_nulls(out)
     return out.select(
         "app_id", "cust_id", "applied_at", "base_dt", "loaded_at", "income", "default_yn",
         F.col("n_rows").cast("long"), F.col("n_versions").cast("long"),
@@ -102,8 +102,7 @@ def incremental_load(spark: SparkSession, data_dir: str, target: str | None = No
     ``late`` (batch more than a month after the application month)."""
     apps = load_table(spark, data_dir, "applications")
     target = target or work_dir(spark, "application_load")
-    table = incremental.apply_batches(spark, apps, "base_dt", target, _latest_record_merge, batches_per_commit, max_commits)
-    table = nans_as_nulls(table)
+    table = incremental.apply_batches(spark, apps, "base_dt", target, _latest_record_merge, batches_per_commit, max_commits, ["app_id"])
     month_start = F.trunc(utc_date("applied_at"), "month")
     return table.select(
         "app_id",
@@ -128,7 +127,7 @@ def refresh_account_mart(spark: SparkSession, data_dir: str, target: str | None
     months = load_table(spark, data_dir, "account_months")
     source = months.withColumn("_batch", utc_date("reported_at").cast("string"))
     target = target or work_dir(spark, "account_mart")
-    table = incremental.apply_batches(spark, source, "_batch", target, _batch_replace_merge, batches_per_commit, max_commits)
+    table = incremental.apply_batches(spark, source, "_batch", target, _batch_replace_merge, batches_per_commit, max_commits, ["cust_id", "yymm"])
     return table.select(*months.columns)
 
 
@@ -140,7 +139,7 @@ def _resolved_months(months: DataFrame) -> DataFrame:
 def latest_account_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest report per customer and normalized month (``'2024-05'`` equals ``'202405'``), with the
     number of distinct rows that had the key; ties go to greater overdue days, then used limit."""
-    months = nans_as_nulls(load_table(spark, data_dir, "account_months"))
+    months = load_table(spark, data_dir, "account_months")
     keyed = _resolved_months(months)
     cols = [c for c in months.columns if c not in ("cust_id",)]
     order = ["reported_at", "overdue_days", "used_limit"]
@@ -168,7 +167,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per borrower: resolved snapshot months, worst overdue, mean utilization, last
     month, current applications and those with a fraud flag."""
     borrowers = load_table(spark, data_dir, "borrowers").select("cust_id")
-    snaps = latest_account_months(spark, data_dir)
+    snaps = nans_as_nulls(latest_account_months(spark, data_dir))
     util = F.when((F.col("credit_limit") > 0) & F.col("used_limit").isNotNull(), F.col("used_limit") / F.col("credit_limit"))
     per_snap = snaps.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("n_months"),
@@ -277,10 +276,10 @@ def first_seen_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain_decimal(c: str):
-    """A double as plain decimal text (no exponent), ``.0`` kept for whole numbers."""
+    """A double as plain decimal text in its shortest form: no exponent, no trailing zeros."""
     text = F.col(c).cast("string").cast("decimal(38,12)").cast("string")
     trimmed = F.regexp_replace(text, "0+$", "")
-    return F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.regexp_replace(trimmed, r"\.$", ".0"))
+    return F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.regexp_replace(trimmed, r"\.$", ""))
 
 
 def export_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "csv") -> DataFrame:
@@ -316,23 +315,36 @@ def paste_outputs_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine.attach_by_position(mart, outputs, [F.col("app_id")], [F.col("output_app_id")])
 
 
-def http_export_batches(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
-    """Current applications as numbered JSON record batches of 1,000, ready to post."""
+def http_export_batches(
+    spark: SparkSession,
+    data_dir: str,
+    endpoint: str,
+    transport_factory: Callable[[], Transport] = urllib_transport,
+    batch_size: int = 1000,
+) -> DataFrame:
+    """Post current applications to ``endpoint`` as numbered JSON batches, and return the batches sent.
+
+    The batches are written first, so that a repeated task sends the same ones again. A status other
+    than 200, 201 or 202 fails the job."""
     mart = applications_mart(spark, data_dir, ratios=False).select(
         "app_id", "cust_id", "product", "requested_amount", "applied_at", "default_yn"
     )
-    return json_batches(mart, [F.col("app_id")], batch_size)
+    path = os.path.join(work_dir(spark, "http_export"), "batches")
+    json_batches(mart, [F.col("app_id")], batch_size).write.parquet(path)
+    batches = spark.read.parquet(path)
+    post_batches(batches, endpoint, transport_factory=transport_factory)
+    return batches
 
 
 _NUM = "CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE {c} END"
 
 #: DuckDB: current record per application with the input rows and distinct loads of its key.
-RESOLVE_VERSIONS_SQL = f"""
+RESOLVE_VERSIONS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn,
                   count(*) OVER (PARTITION BY app_id) AS n_rows,
                   count(DISTINCT loaded_at) OVER (PARTITION BY app_id) AS n_versions
            FROM applications)
-SELECT app_id, cust_id, applied_at, base_dt, loaded_at, {_NUM.format(c="income")} AS income, default_yn, n_rows, n_versions
+SELECT app_id, cust_id, applied_at, base_dt, loaded_at, income, default_yn, n_rows, n_versions
 FROM r WHERE rn = 1"""
 
 #: DuckDB: volume, amount and default rate per referring partner and product.
@@ -351,10 +363,7 @@ WITH d AS (SELECT DISTINCT * FROM account_months),
 k AS (SELECT *, replace(yymm, '-', '') AS month FROM d),
 r AS (SELECT *, row_number() OVER (PARTITION BY cust_id, month ORDER BY reported_at DESC, overdue_days DESC, used_limit DESC) AS rn,
              count(*) OVER (PARTITION BY cust_id, month) AS n_versions FROM k)
-SELECT cust_id, month, CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
-       CASE WHEN isnan(total_debt) THEN NULL ELSE total_debt END AS total_debt,
-       CASE WHEN isnan(used_limit) THEN NULL ELSE used_limit END AS used_limit,
-       CASE WHEN isnan(credit_limit) THEN NULL ELSE credit_limit END AS credit_limit,
+SELECT cust_id, month, income, total_debt, used_limit, credit_limit,
        overdue_days, default_yn, reported_at, n_versions
 FROM r WHERE rn = 1"""
 
@@ -364,7 +373,7 @@ WITH s AS ({LATEST_ACCOUNT_SQL}),
 a AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
       FROM applications) WHERE rn = 1),
 sm AS (SELECT cust_id, count(*) AS n_months, max(overdue_days) AS max_overdue,
-              avg(CASE WHEN credit_limit > 0 AND used_limit IS NOT NULL THEN used_limit / credit_limit END) AS mean_util,
+              avg(CASE WHEN credit_limit > 0 AND NOT isnan(credit_limit) AND NOT isnan(used_limit) THEN used_limit / credit_limit END) AS mean_util,
               max(month) AS last_month FROM s GROUP BY cust_id),
 am AS (SELECT cust_id, count(*) AS n_apps, count(*) FILTER (WHERE fraud_flag = 1) AS n_fraud FROM a GROUP BY cust_id)
 SELECT b.cust_id, coalesce(sm.n_months, 0) AS n_months, sm.max_overdue, sm.mean_util, sm.last_month,

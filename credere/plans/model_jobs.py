@@ -28,6 +28,7 @@ from pyspark.ml.regression import IsotonicRegression, LinearRegression, RandomFo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credere.functions.expressions import nans_as_nulls
 from credere.functions.prefix import running_totals
 from credere.operators import binning, metrics, sampling
 from credere.operators import models as M
@@ -121,7 +122,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and random forest regressions of used limit on limit, income, debt and overdue days
     over resolved monthly snapshots; test RMSE and R² (months from 2024-07 on)."""
-    months = latest_account_months(spark, data_dir)
+    months = nans_as_nulls(latest_account_months(spark, data_dir))
     feats = ["credit_limit", "income", "total_debt", "overdue_days"]
     rows = months.where(F.col("used_limit").isNotNull() & F.col("credit_limit").isNotNull() & F.col("income").isNotNull() & F.col("total_debt").isNotNull())
     data = VectorAssembler(inputCols=feats, outputCol="features").transform(rows.withColumn("label", F.col("used_limit")))
@@ -278,9 +279,12 @@ def _members():
     }
 
 
-def soft_voting_and_stacking(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+def soft_voting_and_stacking(spark: SparkSession, data_dir: str, n_folds: int = 5, out_dir: str | None = None) -> DataFrame:
     """Logistic, forest and boosted members; ``voting`` is the mean member probability and
-    ``stacking`` a logistic model over 5-fold out-of-fold member probabilities."""
+    ``stacking`` a logistic model over 5-fold out-of-fold member probabilities.
+
+    Each member is saved under its name in ``out_dir`` (the job's folder if not given), the stacking
+    model as ``stacking``; validation rows are scored by the members as read back."""
     train, val = _split(spark, data_dir)
     train = sampling.assign_folds(train, "app_id", TARGET, n_folds, seed=42).cache()
     med = M.train_medians(train, FEATURES)
@@ -296,7 +300,10 @@ def soft_voting_and_stacking(spark: SparkSession, data_dir: str, n_folds: int =
 
     tasks = [(None, n) for n in members] + [(k, n) for k in range(n_folds) for n in members]
     fitted = dict(_parallel(fit, tasks))
-    full = {name: fitted[(None, name)] for name in members}
+    out_dir = out_dir or work_dir(spark, "ensemble")
+    for name in members:
+        fitted[(None, name)].write().save(os.path.join(out_dir, name))
+    full = {name: PipelineModel.load(os.path.join(out_dir, name)) for name in members}
     oof_parts = []
     for k in range(n_folds):
         held = train.where(F.col("fold") == k)
@@ -312,6 +319,7 @@ def soft_voting_and_stacking(spark: SparkSession, data_dir: str, n_folds: int =
     meta = LogisticRegression(maxIter=50).fit(
         VectorAssembler(inputCols=[f"p_{n}" for n in names], outputCol="features").transform(oof)
     )
+    meta.write().save(os.path.join(out_dir, "stacking"))
     scored = val.select("app_id")
     for name, m in full.items():
         scored = scored.join(M.positive_probability(m, val).select("app_id", F.col("p").alias(f"p_{name}")), "app_id")
@@ -478,7 +486,7 @@ GAP_SEARCH_SPACE = {"maxDepth": [2, 5], "stepSize": [0.05, 0.3], "maxIter": [10,
 def _sample_space(space, rng):
     out = {}
     for k, v in space.items():
-        if len(v) == 2 and all(isinstance(x, (int, float)) for x in v) and v[0] < v[1] and k != "maxIter":
+        if len(v) == 2 and all(isinstance(x, (int, float)) for x in v) and v[0] < v[1]:
             if all(isinstance(x, int) for x in v):
                 out[k] = rng.randint(v[0], v[1])
             else:
@@ -488,21 +496,23 @@ def _sample_space(space, rng):
     return out
 
 
-def gap_penalized_tuning(spark: SparkSession, data_dir: str, n_trials: int = 6, seed: int = 42) -> DataFrame:
+def gap_penalized_tuning(spark: SparkSession, data_dir: str, n_trials: int = 50, seed: int = 42) -> DataFrame:
     """Boosted trees tuned with loss ``min(max(1 - val_auc + 5 * max(0, dev_auc - val_auc), 0), 10)``;
     the three lowest-loss models blended on a 0.1 weight grid summing to 1, the blend with the best
-    validation AUC winning. Blends are scored by exploding each row's blend scores (no join)."""
+    validation AUC winning. Trials run side by side. Blends are scored by exploding each row's blend scores (no join)."""
     train, val = _split(spark, data_dir)
     train, val = train.cache(), val.cache()
     med = M.train_medians(train, FEATURES)
     rng = random.Random(seed)
-    trials = []
-    for t in range(1, n_trials + 1):
-        params = _sample_space(GAP_SEARCH_SPACE, rng)
+
+    def run(numbered):
+        t, params = numbered
         m = M.classifier_pipeline(train, FEATURES, GBTClassifier(seed=42, **params), impute=med)
         dev_auc, val_auc = M.holdout_auc(m, train), M.holdout_auc(m, val)
         loss = min(max(1 - val_auc + 5 * max(0.0, dev_auc - val_auc), 0.0), 10.0)
-        trials.append({"trial": t, "dev_auc": dev_auc, "val_auc": val_auc, "loss": loss, "model": m})
+        return {"trial": t, "dev_auc": dev_auc, "val_auc": val_auc, "loss": loss, "model": m}
+
+    trials = _parallel(run, enumerate([_sample_space(GAP_SEARCH_SPACE, rng) for _ in range(n_trials)], 1))
     top = sorted(trials, key=lambda r: (r["loss"], r["trial"]))[:3]
     grid = [(a / 10, b / 10, (10 - a - b) / 10) for a in range(11) for b in range(11 - a)]
     scored = val.select("app_id", F.col(TARGET).alias("y"))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credere.operators import metrics, profile
+from credere.operators.binning import Bins
 from credere.operators.mart import dev_flag
+from credere.operators.scorecard import card_points, points_expression
 from credere.plans import binning_jobs
 from credere.plans.common import applications_mart, mature_mart
 from credere.plans.profiling_jobs import CATEGORICAL, NUMERIC, TARGET
@@ -45,11 +47,9 @@ def _write(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def eda_report(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+def _eda_sections(apps: DataFrame, mart: DataFrame, top_n: int) -> DataFrame:
     """Statistics, missingness (flagging rates above 0.3), outliers, shape, top categories,
     correlations (pairs with |r| >= 0.9 flagged) and default separation of the application data."""
-    apps = load_table(spark, data_dir, "applications").cache()
-    mart = applications_mart(spark, data_dir)
     sections = [
         _melt(profile.describe(apps, NUMERIC), "statistics", "column_name", ["n", "mean", "sd", "min", "max", "p01", "p25", "p50", "p75", "p99"]),
         _melt(profile.missing_summary(apps, 0.3).withColumn("warn", F.col("warn").cast("double")), "missing", "column_name", ["nulls", "rate", "warn"]),
@@ -65,37 +65,29 @@ def eda_report(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame
         ),
         _melt(profile.target_separation(mart.where(F.col(TARGET).isNotNull()), NUMERIC, TARGET), "separation", "column_name", ["ks", "p_value", "good_mean", "bad_mean"]),
     ]
-    report = reduce(DataFrame.unionByName, sections)
-    out = _write(spark, report, "eda_report")
+    return reduce(DataFrame.unionByName, sections)
+
+
+def eda_report(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """The exploratory tables of all application records as one written report."""
+    apps = load_table(spark, data_dir, "applications").cache()
+    out = _write(spark, _eda_sections(apps, applications_mart(spark, data_dir), top_n), "eda_report")
     apps.unpersist()
     return out
 
 
-def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_performance_report(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
     """For the points scorecard fitted on the development period: discrimination and decile
     tables of its scores on development and validation rows, score statistics, population
-    stability, the card itself and the variables' information values."""
+    stability, the card itself, the variables' information values and the exploratory tables."""
     mature = mature_mart(spark, data_dir)
-    card = binning_jobs.fit_points_scorecard(spark, data_dir).cache()
-    from credere.operators.binning import Bins
-
-    bins = {}
-    points = {}
-    base = 0
-    for r in card.collect():
-        if r["variable"] == "base":
-            base = r["points"]
-            continue
-        points.setdefault(r["variable"], {})[int(r["bin"])] = r["points"]
-        bins.setdefault(r["variable"], []).append((int(r["bin"]), r["lo"], r["hi"]))
-    frozen = {}
-    for v, items in bins.items():
-        items.sort()
-        edges = [items[0][1]] + [hi for _, _, hi in items]
-        frozen[v] = Bins(v, tuple(edges))
-    from credere.operators.scorecard import points_expression
-
-    scored = mature.withColumn("score", points_expression(frozen, points, base)).withColumn(
+    folder = work_dir(spark, "performance_card")
+    card = binning_jobs.fit_points_scorecard(spark, data_dir, folder).cache()
+    bins = {r["variable"]: Bins(r["variable"], tuple(r["edges"])) for r in spark.read.parquet(os.path.join(folder, "edges")).collect()}
+    base = card.where("variable = 'base'").first()["points"]
+    points = points_expression(bins, card_points(card.where("variable <> 'base'")), base)
+    apps = load_table(spark, data_dir, "applications").cache()
+    scored = mature.withColumn("score", points).withColumn(
         "sample", F.when(dev_flag(), F.lit("dev")).otherwise(F.lit("val"))
     ).cache()
     parts = []
@@ -107,8 +99,11 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(_melt(metrics.score_stats(rows, "score").withColumn("k", F.lit("score")), f"score_stats_{sample}", "k", ["n", "mean", "sd", "min", "q1", "median", "q3", "max"]))
     parts.append(_melt(metrics.stability(scored.where(F.col("sample") == "dev"), scored.where(F.col("sample") == "val"), "score", 10), "stability", "bin", ["dev_n", "val_n", "psi"]))
     parts.append(_melt(card.withColumn("key", F.concat_ws(":", "variable", "bin")), "scorecard", "key", ["lo", "hi", "woe", "points"]))
+    parts.append(_melt(binning_jobs.information_value_ranking(spark, data_dir), "information_value", "variable", ["iv"]))
+    parts.append(_eda_sections(apps, applications_mart(spark, data_dir), top_n))
     report = reduce(DataFrame.unionByName, parts)
     out = _write(spark, report, "performance_report")
+    apps.unpersist()
     scored.unpersist()
     card.unpersist()
     return out

@@ -34,12 +34,12 @@ def urllib_transport(timeout: float = 30.0) -> Transport:
 
 
 def json_batches(df: DataFrame, order: Sequence[Column], batch_size: int = 1000) -> DataFrame:
-    """``(batch_no, n_records, payload)``: rows as JSON records, ``batch_size`` per batch."""
+    """``(batch_no, n_records, payload)``: rows as JSON records with NULL fields kept, ``batch_size`` per batch."""
     numbered = global_row_number(df, order, "_pos")
     rec = numbered.select(
         F.floor((F.col("_pos") - 1) / F.lit(batch_size)).cast("long").alias("batch_no"),
         F.col("_pos"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("_rec"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("_rec"),
     )
     grouped = rec.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_records"),

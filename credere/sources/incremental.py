@@ -1,10 +1,11 @@
 """Restartable batch loads into a table, with a ledger of applied batches.
 
 A source is cut into batches by a batch column (a load date). Batches are applied in order to a
-target kept as versioned Parquet folders. After each commit the ledger gains one line per
-batch value applied and the folder of the new version; the ledger line is the commit point.
-A restart reads the ledger, starts from the last committed version and skips applied batches,
-so a stopped load never loses or repeats rows.
+target whose rows are dealt into buckets by the hash of their key. A commit writes new Parquet
+folders for the buckets that its batches touch and leaves the others as they are; then the ledger
+gains one entry with the batches applied and the current folder of each bucket. That entry is the
+commit point. A restart reads the ledger, goes on from the last commit and skips applied batches,
+so a stopped load never loses or repeats rows. One load at a time may write to a target.
 
 The merges here keep, per key, the record (or records) of the greatest ordering value. Such a
 merge is associative, so applying a run of consecutive batches in one commit gives the same
@@ -14,47 +15,71 @@ table as applying them one at a time; ``batches_per_commit`` trades commits for
 from __future__ import annotations
 
 import json
-import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credere.sources.shared_files import file_names, read_text, write_text
+
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
+#: Buckets of a new table. More buckets make small commits cheaper and full reads open more files.
+BUCKETS = 32
+_BUCKET = "_key_bucket"
+
 
 class Ledger:
-    """Append-only record of applied batches, one JSON line per commit, in ``<target>/_ledger``."""
+    """Append-only record of commits, one JSON file each, in ``<target>/_ledger``."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.path = os.path.join(target, "_ledger")
+        self.target = target
+        self.path = f"{target}/_ledger"
 
     def entries(self) -> list[dict]:
-        if not os.path.isdir(self.path):
-            return []
-        out = []
-        for name in sorted(os.listdir(self.path)):
-            if name.endswith(".json"):
-                with open(os.path.join(self.path, name), encoding="utf-8") as fh:
-                    out.append(json.load(fh))
-        return sorted(out, key=lambda e: e["seq"])
+        return [json.loads(read_text(self.spark, f"{self.path}/{n}")) for n in file_names(self.spark, self.path, ".json")]
 
     def applied(self) -> set[str]:
         return {b for e in self.entries() for b in e["batches"]}
 
-    def current_version(self) -> str | None:
-        e = self.entries()
-        return e[-1]["version"] if e else None
-
-    def commit(self, batches: list[str], version: str) -> None:
-        os.makedirs(self.path, exist_ok=True)
-        seq = len(self.entries())
-        tmp = os.path.join(self.path, f".{seq:08d}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump({"seq": seq, "batches": batches, "version": version}, fh)
-        os.replace(tmp, os.path.join(self.path, f"{seq:08d}.json"))
+    def last(self) -> dict | None:
+        names = file_names(self.spark, self.path, ".json")
+        return json.loads(read_text(self.spark, f"{self.path}/{names[-1]}")) if names else None
+
+    def folders(self) -> dict[str, str]:
+        """Current folder of each bucket that has rows."""
+        last = self.last()
+        return last["folders"] if last else {}
+
+    def commit(self, batches: list[str], buckets: int, folders: dict[str, str]) -> None:
+        last = self.last()
+        seq = last["seq"] + 1 if last else 0
+        entry = {"seq": seq, "batches": batches, "buckets": buckets, "folders": folders}
+        write_text(self.spark, f"{self.path}/{seq:08d}.json", json.dumps(entry))
+
+    def table(self) -> DataFrame | None:
+        folders = self.folders()
+        return self.spark.read.parquet(*folders.values()) if folders else None
+
+
+def _merge_batch(ledger: Ledger, names: list[str], batch: DataFrame, merge: Merge, key_cols: Sequence[str], buckets: int) -> None:
+    """Merge a batch into the buckets that hold its keys, and commit. ``merge`` must keep a row of each key in the batch."""
+    last = ledger.last()
+    buckets = last["buckets"] if last else buckets if key_cols else 1
+    # The hash by which Spark shuffles on the key, so that a task of the merge writes to few buckets.
+    bucket = F.pmod(F.hash(*key_cols), F.lit(buckets)) if key_cols else F.lit(0)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
+    folders = ledger.folders()
+    stored = [folders[b] for b in touched if b in folders]
+    merged = merge(ledger.spark.read.parquet(*stored) if stored else None, batch)
+    version = f"{ledger.target}/v-{uuid.uuid4().hex[:12]}"
+    merged.withColumn(_BUCKET, bucket).write.partitionBy(_BUCKET).parquet(version)
+    ledger.commit(names, buckets, folders | {b: f"{version}/{_BUCKET}={b}" for b in touched})
+    batch.unpersist()
 
 
 def apply_batches(
@@ -65,49 +90,40 @@ def apply_batches(
     merge: Merge,
     batches_per_commit: int = 25,
     max_commits: int | None = None,
+    key_cols: Sequence[str] = (),
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Apply the source's batches in ``batch_col`` order to the target and return the table.
 
     Every ``batches_per_commit`` batches are committed together, and a stopped run goes on after its
-    last commit. ``max_commits`` stops early (to resume later).
+    last commit. ``max_commits`` stops early (to resume later). ``key_cols`` are the columns by which
+    ``merge`` matches rows; without them, each commit rewrites the whole table.
     """
     ledger = Ledger(spark, target)
     done = ledger.applied()
     keys = [r[0] for r in source.select(F.col(batch_col).cast("string")).distinct().collect()]
     pending = sorted(k for k in keys if k is not None and k not in done)
-    commits = 0
-    for i in range(0, len(pending), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        group = pending[i : i + batches_per_commit]
+    groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
+    for group in groups[:max_commits]:
         batch = source.where(F.col(batch_col).cast("string").isin(group))
-        current = ledger.current_version()
-        state = spark.read.parquet(current) if current else None
-        merged = merge(state, batch)
-        version = os.path.join(target, f"v-{uuid.uuid4().hex[:12]}")
-        merged.write.mode("errorifexists").parquet(version)
-        ledger.commit(group, version)
-        commits += 1
-    current = ledger.current_version()
-    if current is None:
-        return source.limit(0)
-    return spark.read.parquet(current)
-
-
-def upsert_table(spark: SparkSession, target: str, updates: DataFrame, key_cols: list[str]) -> DataFrame:
+        _merge_batch(ledger, group, batch, merge, key_cols, buckets)
+    table = ledger.table()
+    return source.limit(0) if table is None else table
+
+
+def upsert_table(spark: SparkSession, target: str, updates: DataFrame, key_cols: list[str], buckets: int = BUCKETS) -> DataFrame:
     """Delete target rows whose key occurs in ``updates``, then insert all of ``updates``.
 
-    The new table is written as a new version folder and committed through the ledger, so the
+    Only the buckets of these keys are written anew, and the commit goes through the ledger, so the
     table being read is never overwritten and a failed run leaves the last version intact.
     """
+
+    def replace(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if state is None:
+            return batch
+        return state.join(batch.select(*key_cols).distinct(), key_cols, "left_anti").unionByName(batch)
+
     ledger = Ledger(spark, target)
-    current = ledger.current_version()
-    if current is None:
-        merged = updates
-    else:
-        state = spark.read.parquet(current)
-        merged = state.join(updates.select(*key_cols).distinct(), key_cols, "left_anti").unionByName(updates)
-    version = os.path.join(target, f"v-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("errorifexists").parquet(version)
-    ledger.commit([f"upsert-{uuid.uuid4().hex[:8]}"], version)
-    return spark.read.parquet(version)
+    _merge_batch(ledger, [f"upsert-{uuid.uuid4().hex[:8]}"], updates, replace, key_cols, buckets)
+    table = ledger.table()
+    return updates.limit(0) if table is None else table

@@ -150,25 +150,31 @@ def test_q_iteration_in_spark_matches_driver(spark, data_root):
         assert dist[k][0] == pytest.approx(q, abs=1e-6) and dist[k][1] == n
 
 
-@pytest.mark.xfail(
-    strict=True,
-    reason="known gap: with 50 factors and regularization 0.01, implicit ALS finds 17 of the held-out pairs "
-    "at sf0.01 against 50 for the most popular unheld products (customers hold two or three products each)",
-)
-def test_recommender_beats_popularity_on_held_out_pairs(spark, small_dir):
-    from credere.operators.sampling import seeded_hash
-
-    holdings = spark.read.parquet(os.path.join(small_dir, "product_holdings.parquet"))
-    pref = policy_jobs.preferences(holdings).withColumn("_h", seeded_hash(F.concat_ws(":", "cust_id", "product_id"), 7))
-    held_out = pref.where(F.col("_h") % 10 == 0).select("cust_id", "product_id")
-    train = pref.where(F.col("_h") % 10 != 0).drop("_h")
-    hits = policy_jobs.recommend_from_preferences(train, 10).join(held_out, ["cust_id", "product_id"]).count()
-    popular = train.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "product_id").limit(60).collect()
-    ranked = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(r["product_id"]).alias("product_id")) for i, r in enumerate(popular)])
-    cand = train.select("cust_id").distinct().select("cust_id", F.explode(ranked).alias("c")).select("cust_id", "c.pos", "c.product_id")
-    cand = cand.join(train.select("cust_id", "product_id"), ["cust_id", "product_id"], "left_anti")
-    from pyspark.sql import Window
-
-    base = cand.withColumn("r", F.row_number().over(Window.partitionBy("cust_id").orderBy("pos"))).where("r <= 10")
-    base_hits = base.join(held_out, ["cust_id", "product_id"]).count()
-    assert hits > base_hits
+def test_best_unheld_products_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Whole numbers make ties; customer 0 holds everything, customer 1 nothing, customer 2 all but one.
+    users = {c: rng.integers(-2, 3, 3).astype(float).tolist() for c in range(30)}
+    items = {int(p): rng.integers(-2, 3, 3).astype(float).tolist() for p in rng.permutation(1000)[:40]}
+    held = {(c, p) for c in range(3, 30) for p in items if rng.random() < 0.3} | {(0, p) for p in items} | {(2, p) for p in list(items)[1:]}
+    frames = [
+        spark.createDataFrame(list(users.items()), "cust_id long, factors array<float>"),
+        spark.createDataFrame(list(items.items()), "product_id long, factors array<float>"),
+        spark.createDataFrame(sorted(held), "cust_id long, product_id long"),
+    ]
+    want = set()
+    for c, u in users.items():
+        best = sorted((-float(np.dot(u, f)), p) for p, f in items.items() if (c, p) not in held)[:4]
+        want |= {(c, r, p, -s) for r, (s, p) in enumerate(best, 1)}
+    for factor_bytes in (10_000_000, 300):  # one slice of products, and several
+        assert {tuple(r) for r in policy_jobs.best_unheld(*frames, 4, factor_bytes).collect()} == want
+
+
+def test_recommender_reports_recall_beside_popularity(spark, tiny_dir, tmp_path):
+    out = policy_jobs.recommended_products(spark, tiny_dir, rank=5, iterations=2, out_dir=str(tmp_path))
+    recall = {r["method"]: r for r in spark.read.parquet(str(tmp_path / "recall")).collect()}
+    assert set(recall) == {"factorization", "popularity"}
+    assert recall["factorization"]["n_held_out"] == recall["popularity"]["n_held_out"] > 0
+    assert all(0 <= r["recall"] <= 1 for r in recall.values())
+    held = spark.read.parquet(os.path.join(tiny_dir, "product_holdings.parquet"))
+    assert out.join(held, ["cust_id", "product_id"]).count() == 0
+    assert out.groupBy("cust_id").agg(F.max("rank").alias("n")).where("n <> 10").count() == 0

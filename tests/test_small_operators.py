@@ -1,9 +1,11 @@
 """Small preparation, combination and check operators."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from credere.operators import combine, prepare, profile
-from credere.sources.http import json_batches, post_batches
+from credere.plans import mart_jobs
+from credere.sources.http import json_batches, post_batches, records_of
 
 
 def test_drop_replace_subset_and_postprocess(spark):
@@ -45,6 +47,20 @@ def test_http_batches_post_every_record_once(spark):
     assert sent.value == 25
 
 
+def test_http_export_fails_on_unexpected_status_and_keeps_nulls(spark, tiny_dir):
+    # made-up transports standing in for the endpoint
+    def answering(status):
+        return lambda: lambda url, body, headers: status
+
+    batches = mart_jobs.http_export_batches(spark, tiny_dir, "http://endpoint.invalid", answering(202), 100)
+    records = [r for b in batches.collect() for r in records_of(b["payload"])]
+    apps = spark.read.parquet(f"{tiny_dir}/applications.parquet")
+    assert len(records) == apps.select("app_id").distinct().count()
+    assert all("default_yn" in r for r in records) and any(r["default_yn"] is None for r in records)
+    with pytest.raises(Exception, match="rejected with status 500"):
+        mart_jobs.http_export_batches(spark, tiny_dir, "http://endpoint.invalid", answering(500), 100)
+
+
 def test_preview_snapshot_concat(spark, tmp_path):
     df = spark.createDataFrame([(i, i * 2) for i in range(20)], "k long, v long")
     assert [r["k"] for r in combine.preview(df, [F.col("k").desc()], 3).collect()] == [19, 18, 17]

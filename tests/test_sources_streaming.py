@@ -5,11 +5,12 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from credere.operators import strategy
 from credere.plans import mart_jobs
-from credere.sources import incremental, jdbc
+from credere.sources import incremental, jdbc, shared_files
 from credere.streaming.decide import decide_stream
 
 
@@ -18,12 +19,13 @@ def _fresh():
 
 
 def test_application_load_restarts_where_it_stopped(spark, tiny_dir):
-    one_pass = {tuple(r) for r in mart_jobs.incremental_load(spark, tiny_dir, target=_fresh()).collect()}
+    # As text, because NaN does not equal itself.
+    one_pass = {str(tuple(r)) for r in mart_jobs.incremental_load(spark, tiny_dir, target=_fresh()).collect()}
     target = _fresh()
     partial = mart_jobs.incremental_load(spark, tiny_dir, target=target, batches_per_commit=5, max_commits=2)
     assert partial.count() < len(one_pass)
-    resumed = {tuple(r) for r in mart_jobs.incremental_load(spark, tiny_dir, target=target, batches_per_commit=7).collect()}
-    again = {tuple(r) for r in mart_jobs.incremental_load(spark, tiny_dir, target=target).collect()}
+    resumed = {str(tuple(r)) for r in mart_jobs.incremental_load(spark, tiny_dir, target=target, batches_per_commit=7).collect()}
+    again = {str(tuple(r)) for r in mart_jobs.incremental_load(spark, tiny_dir, target=target).collect()}
     assert resumed == one_pass == again
     apps = spark.read.parquet(os.path.join(tiny_dir, "applications.parquet"))
     assert len(one_pass) == apps.select("app_id").distinct().count()
@@ -53,6 +55,32 @@ def test_upsert_replaces_keys_and_keeps_repeats(spark):
     assert out == [(1, "a"), (2, "c"), (2, "c"), (3, "d")]
 
 
+def test_upsert_of_one_key_rewrites_one_bucket(spark):
+    target = _fresh()
+    first = spark.createDataFrame([(k, "old") for k in range(500)], "k long, v string")
+    incremental.upsert_table(spark, target, first, ["k"])
+    before = incremental.Ledger(spark, target).folders()
+    out = incremental.upsert_table(spark, target, spark.createDataFrame([(7, "new")], "k long, v string"), ["k"])
+    after = incremental.Ledger(spark, target).folders()
+    assert len(before) == incremental.BUCKETS
+    assert [b for b in after if after[b] != before[b]] == [b for b in after if "7" in _keys(spark, after[b])]
+    assert sorted(tuple(r) for r in out.collect()) == [(k, "new" if k == 7 else "old") for k in range(500)]
+
+
+def _keys(spark, folder):
+    return {str(r["k"]) for r in spark.read.parquet(folder).collect()}
+
+
+def test_text_file_is_written_once(spark, tmp_path):
+    path = str(tmp_path / "a" / "x.json")
+    assert shared_files.read_text(spark, path) is None and shared_files.file_names(spark, str(tmp_path / "a"), ".json") == []
+    shared_files.write_text(spark, path, "é1")
+    with pytest.raises(FileExistsError):
+        shared_files.write_text(spark, path, "2")
+    assert shared_files.read_text(spark, path) == "é1"
+    assert shared_files.file_names(spark, str(tmp_path / "a"), ".json") == ["x.json"]
+
+
 def test_jdbc_round_trip_keeps_values(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     drv = "org.apache.derby.jdbc.EmbeddedDriver"

@@ -3,9 +3,13 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from credere.plans import binning_jobs, model_jobs, rules_jobs
+from credere.operators.mart import dev_flag
+from credere.operators.models import positive_probability
+from credere.plans import binning_jobs, model_jobs, report_jobs, rules_jobs
+from credere.plans.common import mature_mart
 
 
 @pytest.fixture
@@ -63,3 +67,21 @@ def test_network_scores_each_validation_application(spark, small_dir, folders):
     assert scored.count() == val.count() == scored.select("app_id").distinct().count()
     assert scored.where("p BETWEEN 0 AND 1").count() == val.count()
     assert model_jobs.metrics.auc(scored, "p", "default_yn") >= 0.65
+
+
+def test_voting_is_the_mean_of_the_saved_members(spark, tiny_dir, tmp_path):
+    out = model_jobs.soft_voting_and_stacking(spark, tiny_dir, n_folds=2, out_dir=str(tmp_path))
+    voting = {r["app_id"]: r["p"] for r in out.where("method = 'voting'").collect()}
+    rows = mature_mart(spark, tiny_dir).where(~dev_flag())
+    sums = dict.fromkeys(voting, 0.0)
+    for name in ("logistic", "forest", "boosted"):
+        member = PipelineModel.load(str(tmp_path / name))
+        for r in positive_probability(member, rows).select("app_id", "p").collect():
+            sums[r["app_id"]] += r["p"] / 3
+    assert voting and voting == pytest.approx(sums)
+
+
+def test_performance_report_holds_every_section(spark, tiny_dir):
+    report = report_jobs.model_performance_report(spark, tiny_dir)
+    sections = {r[0] for r in report.select("section").distinct().collect()}
+    assert sections >= {"performance_dev", "performance_val", "scorecard", "information_value", "statistics", "missing", "correlation", "separation"}
