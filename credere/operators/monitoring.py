@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from credere.operators.metrics import PSI_FLOOR, fit_score_bins
 from credere.operators.rules import Rule, combine_rules
+from credere.operators.combine import left_lookup
 from credere.operators.strategy import Override, apply_overrides
 
 
@@ -24,6 +25,28 @@ def swap_set(decided: DataFrame, overrides: Sequence[Override], amount: str, tar
     )
 
 
+def approval_disparity(decided: DataFrame, borrowers: DataFrame, target: str) -> DataFrame:
+    """Approval and default rates by borrowers' gender, region and decade of birth.
+
+    ``impact_ratio`` is a group's approval rate over that of the attribute's largest known group, ties by
+    name, and NULL if that rate is 0. Missing values form the group ``unknown``. The default rate covers
+    approved rows with an outcome. ``decided`` has ``cust_id``, ``decision`` and the column ``target``."""
+    decade = (F.floor(F.col("birth_year") / 10) * 10).cast("string")
+    values = {"gender": F.upper(F.trim("gender")), "region_code": F.upper(F.trim("region_code")), "birth_decade": decade}
+    groups = borrowers.where("cust_id IS NOT NULL").select("cust_id", *[v.alias(k) for k, v in values.items()])
+    rows = left_lookup(decided.select("cust_id", "decision", target), groups, "cust_id", list(values))
+    named = [F.struct(F.lit(k).alias("attribute"), F.coalesce(k, F.lit("unknown")).alias("group_value")) for k in values]
+    approved = F.col("decision") == "APPROVE"
+    rates = rows.select("decision", target, F.inline(F.array(*named))).groupBy("attribute", "group_value").agg(
+        F.count("*").alias("n"), F.avg(F.coalesce(approved, F.lit(False)).cast("double")).alias("approval_rate"),
+        F.avg(F.when(approved, F.col(target))).alias("default_rate"),
+    )
+    known = rates.where("group_value <> 'unknown'").groupBy("attribute")
+    largest = known.agg(F.min_by("approval_rate", F.struct(-F.col("n"), "group_value")).alias("usual"))
+    ratio = F.try_divide("approval_rate", "usual").alias("impact_ratio")
+    return rates.join(largest, "attribute", "left").select("attribute", "group_value", "n", "approval_rate", ratio, "default_rate")
+
+
 def rule_overlap(df: DataFrame, rules: Sequence[Rule], target: str) -> DataFrame:
     """How far each pair of rules hits the same rows; a share of 1 means that the other rule covers this one."""
     counts = combine_rules(df, rules, target, 2)

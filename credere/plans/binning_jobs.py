@@ -151,6 +151,27 @@ def fit_points_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
     return card
 
 
+#: Variables that a decline notice may name.
+NOTICE_VARS = ["debt_ratio", "util_rate", "overdue_cnt", "inquiry_cnt_6m", "income", "age"]
+
+
+def decline_reasons(spark: SparkSession, data_dir: str, most: int = 4) -> DataFrame:
+    """The variables that cost each declined applicant the most points, up to ``most``, as a decline notice states them.
+
+    The card has points from WOE without a regression; an applicant whose points sum to less than 0 is
+    declined. A variable's loss is its best bin's points less the applicant's; ties go by name."""
+    bins, _, table = binning.fit_woe(mature_mart(spark, data_dir), NOTICE_VARS, TARGET, 10)
+    points = scorecard.card_points(scorecard.fixed_points(table, dict.fromkeys(NOTICE_VARS, -1.0)))
+    declined = applications_mart(spark, data_dir).where(scorecard.points_expression(bins, points) < 0)
+    losses = [
+        F.struct((scorecard.points_expression({v: b}, points) - max(points[v].values())).alias("change"), F.lit(v).alias("variable"))
+        for v, b in bins.items()
+    ]
+    worst = F.slice(F.array_sort(F.filter(F.array(*losses), lambda x: x["change"] < 0)), 1, most)
+    reasons = declined.select("app_id", F.posexplode(worst).alias("at", "loss"))
+    return reasons.select("app_id", (F.col("at") + 1).alias("reason_no"), "loss.variable", (-F.col("loss.change")).alias("points_lost"))
+
+
 _CURRENT = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY loaded_at DESC) AS rn
    FROM applications) WHERE rn = 1)"""
 

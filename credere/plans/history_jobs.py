@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from credere.functions.expressions import nans_as_nulls
@@ -23,6 +23,51 @@ def behaviour_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.join(known, "app_id").select("app_id", "cust_id", "applied_at", *features, "default_yn")
 
 
+def _month_number(month: Column) -> Column:
+    """Months since the year 0 of a month such as ``202405``; NULL if no calendar has it."""
+    valid = F.regexp_like(month, F.lit(r"^[0-9]{4}(0[1-9]|1[0-2])$"))
+    return F.when(valid, F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int") - 1)
+
+
+def behaviour_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's account behaviour over six months, with whether they default in the following twelve.
+
+    The last report of a month counts. Months in default are no starting points. Without a default, ``target``
+    is 0 only if all twelve months are known to be good, and else NULL. Later months change nothing but ``target``."""
+    months = nans_as_nulls(load_table(spark, data_dir, "account_months")).withColumn("month", F.replace("yymm", F.lit("-"), F.lit("")))
+    months = months.withColumn("number", _month_number(F.col("month"))).where("number IS NOT NULL")
+    version = F.struct("reported_at", "overdue_days", "used_limit", "credit_limit", "default_yn")
+    states = months.groupBy("cust_id", "month", "number").agg(F.max(version).alias("last")).select("cust_id", "month", "number", "last.*")
+    by_month = Window.partitionBy("cust_id").orderBy("number")
+    past, future = by_month.rangeBetween(-5, 0), by_month.rangeBetween(1, 12)
+    util = F.when(F.col("credit_limit") > 0, F.col("used_limit") / F.col("credit_limit"))
+    target = F.when(F.max("default_yn").over(future) == 1, 1).when(F.count_if(F.col("default_yn") == 0).over(future) == 12, 0)
+    rows = states.select(
+        "cust_id", "month", F.count("*").over(past).alias("n_months"), F.max("overdue_days").over(past).alias("max_overdue"),
+        F.count_if(F.col("overdue_days") > 0).over(past).alias("n_overdue"), F.avg(util).over(past).alias("mean_util"),
+        target.alias("target"), "default_yn",
+    )
+    return rows.where(~F.col("default_yn").eqNullSafe(1)).drop("default_yn")
+
+
+#: Behaviour and outcome per customer and month, by joining each month with its neighbours.
+BEHAVIOUR_OUTCOME_SQL = """
+WITH s AS (
+  SELECT cust_id, replace(yymm, '-', '') AS month, strptime(month || '01', '%Y%m%d') AS day, overdue_days, default_yn,
+    CASE WHEN credit_limit > 0 AND NOT isnan(credit_limit) AND NOT isnan(used_limit) THEN used_limit / credit_limit END AS util
+  FROM account_months WHERE regexp_full_match(replace(yymm, '-', ''), '[0-9]{4}(0[1-9]|1[0-2])')
+  QUALIFY row_number() OVER (PARTITION BY cust_id, month ORDER BY reported_at DESC, overdue_days DESC, used_limit DESC,
+    CASE WHEN isnan(credit_limit) THEN NULL ELSE credit_limit END DESC NULLS LAST, default_yn DESC NULLS LAST) = 1
+)
+SELECT t.cust_id, t.month, count(*) FILTER (o.day <= t.day) AS n_months, max(o.overdue_days) FILTER (o.day <= t.day) AS max_overdue,
+  count(*) FILTER (o.day <= t.day AND o.overdue_days > 0) AS n_overdue, avg(o.util) FILTER (o.day <= t.day) AS mean_util,
+  CASE WHEN count(*) FILTER (o.day > t.day AND o.default_yn = 1) > 0 THEN 1
+       WHEN count(*) FILTER (o.day > t.day AND o.default_yn = 0) = 12 THEN 0 END AS target
+FROM s t JOIN s o ON o.cust_id = t.cust_id AND o.day BETWEEN t.day - INTERVAL 5 MONTH AND t.day + INTERVAL 12 MONTH
+WHERE t.default_yn IS DISTINCT FROM 1 GROUP BY t.cust_id, t.month
+"""
+
+
 #: Buckets of overdue days: name and the greatest number of days in it.
 OVERDUE_BUCKETS = [("0", 0), ("1-30", 30), ("31-60", 60), ("61-90", 90)]
 
@@ -33,9 +78,7 @@ def overdue_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the reports of a customer and month the last one counts, with the greater overdue days among equals.
     Months that no calendar has are left out; a month without the next one has no transition."""
     months = load_table(spark, data_dir, "account_months")
-    month = F.replace("yymm", F.lit("-"), F.lit(""))
-    valid = F.regexp_like(month, F.lit(r"^[0-9]{4}(0[1-9]|1[0-2])$"))
-    number = F.when(valid, F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int") - 1)
+    number = _month_number(F.replace("yymm", F.lit("-"), F.lit("")))
     latest = F.max(F.struct("reported_at", "overdue_days")).alias("last")
     states = months.where("cust_id IS NOT NULL").select("cust_id", number.alias("number"), "reported_at", "overdue_days")
     states = states.where("number IS NOT NULL").groupBy("cust_id", "number").agg(latest)

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "applications", "borrowers", "account_months", "offers", "collection_actions", "product_holdings",
-    "partners", "variable_layout", "range_codes", "override_rules", "grade_tiers",
+    "partners", "variable_layout", "range_codes", "override_rules", "grade_tiers", "loans", "instalments", "loan_payments",
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credere.operators.timeline import known_behaviour
-from credere.plans import history_jobs
+from credere.plans import history_jobs, loan_jobs
 from tests.oracle import assert_same, duck
 
 
@@ -20,6 +20,17 @@ def test_roll_rates_match_reference_sql(spark, small_dir):
     assert_same(history_jobs.overdue_roll_rates(spark, small_dir), duck(small_dir), history_jobs.ROLL_RATES_SQL, key)
 
 
+def test_behaviour_with_outcome_matches_reference_sql(spark, small_dir):
+    out = history_jobs.behaviour_with_outcome(spark, small_dir)
+    assert_same(out, duck(small_dir), history_jobs.BEHAVIOUR_OUTCOME_SQL, ["cust_id", "month"])
+
+
+def test_loan_histories_match_reference_sql(spark, small_dir):
+    con = duck(small_dir)
+    assert_same(loan_jobs.delinquency_history(spark, small_dir), con, loan_jobs.DELINQUENCY_SQL, ["loan_id", "month_end"], abs_tol=1e-6)
+    assert_same(loan_jobs.vintage_curves(spark, small_dir), con, loan_jobs.VINTAGE_CURVES_SQL, ["product", "cohort", "month_on_book"])
+
+
 def made_up_events(seed: int = 3):
     """One customer with most rows, restated months, and equal times."""
     rng = random.Random(seed)

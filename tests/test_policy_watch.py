@@ -128,3 +128,21 @@ def test_drift_by_partner(small):
     assert found[1, "m2"] == (1, 0, None, pytest.approx(term(0.5, 1) + term(0.5, 0)))
     assert found[None, "m2"] == (1, 1, 0.0, pytest.approx(term(1, 0) + term(0, 1)))
     assert found[2, "m2"] == (1, 1, 1.0, None) and len(found) == 5
+
+
+def test_approval_disparity_compares_with_the_largest_known_group(spark):
+    people = [(1, 1984, "F "), (2, 1989, "f"), (3, 1991, "M"), (4, None, None)]
+    borrowers = spark.createDataFrame([(*p, "11") for p in people], "cust_id long, birth_year int, gender string, region_code string")
+    rows = [(1, "APPROVE", 1), (2, "REJECT", 1), (3, "APPROVE", None), (4, "APPROVE", 0), (None, "REJECT", None), (9, "REJECT", 0)]
+    decided = spark.createDataFrame(rows, "cust_id long, decision string, y int")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in monitoring.approval_disparity(decided, borrowers, "y").collect()}
+    assert got == {
+        ("gender", "F"): (2, 0.5, 1.0, 1.0),
+        ("gender", "M"): (1, 1.0, 2.0, None),
+        ("gender", "unknown"): (3, pytest.approx(1 / 3), pytest.approx(2 / 3), 0.0),
+        ("region_code", "11"): (4, 0.75, 1.0, 0.5),
+        ("region_code", "unknown"): (2, 0.0, 0.0, None),
+        ("birth_decade", "1980"): (2, 0.5, 1.0, 1.0),
+        ("birth_decade", "1990"): (1, 1.0, 2.0, None),
+        ("birth_decade", "unknown"): (3, pytest.approx(1 / 3), pytest.approx(2 / 3), 0.0),
+    }
