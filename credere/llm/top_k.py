@@ -25,9 +25,12 @@ BINS = 64
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``: each component x as floor(scale * x).
 
-    Rows without id, or whose vector is NULL or has a NULL, NaN or infinite component, are left out."""
+    Rows without id, or whose vector is NULL or has a NULL, NaN or infinite component, are left out. So are
+    vectors of another length than most have (the greater length among equally frequent ones), and empty ones."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite)
+    sound = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite).where(F.size("embedding") > 0)
+    lengths = sound.groupBy(F.size("embedding").alias("length")).count().agg(F.max(F.struct("count", "length"))["length"]).first()
+    sound = sound.where(F.size("embedding") == F.lit(lengths[0]))
     return sound.select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
 

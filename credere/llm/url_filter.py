@@ -75,6 +75,6 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, default: str = "allow") ->
     exact = rules.select(F.col("host").alias("parent"), F.col("path").alias("start"), "verdict", F.col("key").alias("rule"))
     fitting = possible.drop("block", "key").join(small(exact), ["parent", "start"])
     best = F.max_by(F.struct("rule", "verdict"), F.struct(F.char_length("rule"), F.char_length("parent"))).alias("best")
-    decided = fitting.groupBy("host", "path").agg(best)
-    out = pages.join(decided, ["host", "path"], "left")
-    return out.withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}).drop("best")
+    decided = fitting.groupBy("host", "path").agg(best).select("host", "path", "best.*")
+    # Columns of these names in the input give way to the result's.
+    return pages.drop("rule", "verdict").join(decided, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))

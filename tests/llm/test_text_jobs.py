@@ -168,7 +168,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
 def test_top_scores_match_sorting(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.integers(-2, 3, 4).tolist()) for k in range(300)]
-    table = spark.createDataFrame([(k, [x / 256 for x in v]) for k, v in vectors] + [(900, None), (950, [float("nan")] * 4)], "vec_id long, embedding array<double>")
+    table = spark.createDataFrame([(k, [x / 256 for x in v]) for k, v in vectors] + [(900, None), (950, [float("nan")] * 4), (1000, []), (1050, [1.0]), (1051, [1.0] * 5)], "vec_id long, embedding array<double>")
     found = top_scores(whole_vectors(table), F.col("vec_id") % 50 == 0)
     wanted = []
     for q, v in vectors[::50]:
@@ -194,6 +194,7 @@ def test_archives_give_back_every_page(spark):
 def test_longest_url_rule_wins(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    pages = pages.withColumns({c: F.lit("clash") for c in ("best", "rule", "verdict", "host", "key", "block", "word0")})
     found = url_verdicts(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
     same(found.select("page_id", "host", "path", "rule", "verdict").collect(), [(p[0], *plain.url_verdict(p[1], rules)) for p in PAGES])
 
