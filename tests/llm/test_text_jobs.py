@@ -177,6 +177,19 @@ def test_top_scores_match_sorting(spark):
     same(found.collect(), wanted)
 
 
+@pytest.mark.parametrize("block", [25])
+def test_top_scores_over_several_blocks(spark, block):
+    rng = np.random.default_rng(4)
+    vectors = [(k, rng.integers(-900, 900, 6).tolist()) for k in range(120)]
+    table = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
+    found = top_scores(table, F.col("vec_id") % 40 == 0, block=block)
+    wanted = []
+    for q, v in vectors[::40]:
+        best = sorted((-int(np.dot(v, w)), k) for k, w in vectors if k != q)[:5]
+        wanted += [(q, n + 1, k, -s) for n, (s, k) in enumerate(best)]
+    same(found.collect(), wanted)
+
+
 PAGES = [
     (3, "http://a.com/x", "same"), (1, "https://B.Example.com/en/1?q#f", "same"), (7, None, None), (8, "no scheme", ""),
     (9, "http://www.example.com/en/\r\n", "a\r\n\r\nWARC/1.1\r\n\r\n"), (4, "http://x.net/es/", "é"), (5, "http://x.net", "é"), (None, "http://net/fr/a", "same"),
