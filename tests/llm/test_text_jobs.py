@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credere.llm import mixing
-from credere.llm.language_id import predict_languages, train_network
+from credere.llm.language_id import predict_languages, rejection_score, train_network
 from credere.llm.line_dedup import drop_repeated_lines
 from credere.llm.mixing import mix_sources, mixed_documents
 from credere.llm.near_duplicates import near_duplicate_groups
@@ -165,6 +165,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in predict_languages(odd, train_network(table)).collect()} == {"und"}
 
 
+def test_rejection_score_heeds_every_held_out_text(spark):
+    """Made-up texts: 8,000 clear ones, and one whose other half is in the other language's letters."""
+    network = train_network(spark.createDataFrame([(k, "ab cd " * 30 if k % 2 else "xy zw " * 30, "pq"[k % 2]) for k in range(200)], "doc_id long, text string, lang string"))
+    clear = spark.range(8000).selectExpr("id AS doc_id", "repeat('ab cd ', 30) AS text", "'q' AS lang")
+    mixed = spark.createDataFrame([(k, "ab cd " * 43 + "xy zw " * n, "q") for k, n in enumerate((20, 30, 40), 8000)], clear.schema)
+    scores = [r["score"] for r in predict_languages(mixed, network).where("lang_pred = lang").collect()]
+    assert scores
+    assert rejection_score(clear.union(mixed), network) == min(scores) / 2
+
+
 def test_top_scores_match_sorting(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.integers(-2, 3, 4).tolist()) for k in range(300)]
