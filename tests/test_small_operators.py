@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from credere.operators import combine, prepare, profile
 from credere.plans import mart_jobs
+from credere.plans.model_jobs import with_shadows
 from credere.sources.http import json_batches, post_batches, records_of
 
 
@@ -69,3 +70,12 @@ def test_preview_snapshot_concat(spark, tmp_path):
     df.write.parquet(a)
     df.write.parquet(b)
     assert combine.concat_files(spark, [a, b]).count() == 40
+
+
+def test_shadow_copies_are_shuffled_in_partitions_of_bounded_size(spark):
+    table = spark.range(4000).selectExpr("CAST(id AS DOUBLE) AS a", "1.0D AS label")
+    shuffled = with_shadows(table, 4000, ["a"], seed=1, part_rows=100)
+    assert shuffled.rdd.getNumPartitions() == 40
+    rows = shuffled.collect()
+    assert sorted(r["sh_a"] for r in rows) == sorted(r["a"] for r in rows)
+    assert sum(r["sh_a"] == r["a"] for r in rows) < 200
