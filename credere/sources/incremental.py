@@ -1,15 +1,16 @@
 """Restartable batch loads into a table, with a ledger of applied batches.
 
-A source is cut into batches by a batch column (a load date). Batches are applied in order to a
-target whose rows are dealt into buckets by the hash of their key. A commit writes new Parquet
-folders for the buckets that its batches touch and leaves the others as they are; then the ledger
-gains one entry with the batches applied and the current folder of each bucket. That entry is the
-commit point. A restart reads the ledger, goes on from the last commit and skips applied batches,
-so a stopped load never loses or repeats rows. One load at a time may write to a target.
+A source is cut into batches by a batch column (a load date). A commit stores the rows of the next
+batches beside the target, and the ledger gains one entry that names them; that entry is the commit
+point. At the end of a load, all stored rows are merged into the target at once. Its rows are dealt
+into buckets by the hash of their key; a merge writes new Parquet folders for the buckets that the
+rows touch and leaves the others as they are. A restart reads the ledger, goes on from the last
+commit and skips stored batches, so a stopped load never loses or repeats rows. One load at a time
+may write to a target.
 
 The merges here keep, per key, the record (or records) of the greatest ordering value. Such a
-merge is associative, so applying a run of consecutive batches in one commit gives the same
-table as applying them one at a time; ``batches_per_commit`` trades commits for speed.
+merge is associative, so merging many batches at once gives the same table as merging them one at
+a time, and a load writes each row twice however many commits it takes.
 """
 
 from __future__ import annotations
@@ -54,10 +55,15 @@ class Ledger:
         last = self.last()
         return last["folders"] if last else {}
 
-    def commit(self, batches: list[str], buckets: int, folders: dict[str, str]) -> None:
+    def waiting(self) -> list[str]:
+        """Folders of committed rows that are not merged into the table yet."""
+        last = self.last()
+        return last.get("waiting", []) if last else []
+
+    def commit(self, batches: list[str], buckets: int, folders: dict[str, str], waiting: Sequence[str] = ()) -> None:
         last = self.last()
         seq = last["seq"] + 1 if last else 0
-        entry = {"seq": seq, "batches": batches, "buckets": buckets, "folders": folders}
+        entry = {"seq": seq, "batches": batches, "buckets": buckets, "folders": folders, "waiting": list(waiting)}
         write_text(self.spark, f"{self.path}/{seq:08d}.json", json.dumps(entry))
 
     def table(self) -> DataFrame | None:
@@ -65,13 +71,16 @@ class Ledger:
         return self.spark.read.parquet(*folders.values()) if folders else None
 
 
+def _bucket_count(ledger: Ledger, key_cols: Sequence[str], buckets: int) -> int:
+    last = ledger.last()
+    return last["buckets"] if last else buckets if key_cols else 1
+
+
 def _merge_batch(ledger: Ledger, names: list[str], batch: DataFrame, merge: Merge, key_cols: Sequence[str], buckets: int) -> None:
     """Merge a batch into the buckets that hold its keys, and commit. ``merge`` must keep a row of each key in the batch."""
-    last = ledger.last()
-    buckets = last["buckets"] if last else buckets if key_cols else 1
+    buckets = _bucket_count(ledger, key_cols, buckets)
     # The hash by which Spark shuffles on the key, so that a task of the merge writes to few buckets.
     bucket = F.pmod(F.hash(*key_cols), F.lit(buckets)) if key_cols else F.lit(0)
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
     folders = ledger.folders()
     stored = [folders[b] for b in touched if b in folders]
@@ -79,7 +88,6 @@ def _merge_batch(ledger: Ledger, names: list[str], batch: DataFrame, merge: Merg
     version = f"{ledger.target}/v-{uuid.uuid4().hex[:12]}"
     merged.withColumn(_BUCKET, bucket).write.partitionBy(_BUCKET).parquet(version)
     ledger.commit(names, buckets, folders | {b: f"{version}/{_BUCKET}={b}" for b in touched})
-    batch.unpersist()
 
 
 def apply_batches(
@@ -97,7 +105,7 @@ def apply_batches(
 
     Every ``batches_per_commit`` batches are committed together, and a stopped run goes on after its
     last commit. ``max_commits`` stops early (to resume later). ``key_cols`` are the columns by which
-    ``merge`` matches rows; without them, each commit rewrites the whole table.
+    ``merge`` matches rows; without them, each load rewrites the whole table.
     """
     ledger = Ledger(spark, target)
     done = ledger.applied()
@@ -105,8 +113,11 @@ def apply_batches(
     pending = sorted(k for k in keys if k is not None and k not in done)
     groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
     for group in groups[:max_commits]:
-        batch = source.where(F.col(batch_col).cast("string").isin(group))
-        _merge_batch(ledger, group, batch, merge, key_cols, buckets)
+        rows = f"{target}/rows-{uuid.uuid4().hex[:12]}"
+        source.where(F.col(batch_col).cast("string").isin(group)).write.parquet(rows)
+        ledger.commit(group, _bucket_count(ledger, key_cols, buckets), ledger.folders(), [*ledger.waiting(), rows])
+    if waiting := ledger.waiting():
+        _merge_batch(ledger, [], spark.read.schema(source.schema).parquet(*waiting), merge, key_cols, buckets)
     table = ledger.table()
     return source.limit(0) if table is None else table
 
@@ -124,6 +135,8 @@ def upsert_table(spark: SparkSession, target: str, updates: DataFrame, key_cols:
         return state.join(batch.select(*key_cols).distinct(), key_cols, "left_anti").unionByName(batch)
 
     ledger = Ledger(spark, target)
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     _merge_batch(ledger, [f"upsert-{uuid.uuid4().hex[:8]}"], updates, replace, key_cols, buckets)
+    updates.unpersist()
     table = ledger.table()
     return updates.limit(0) if table is None else table

@@ -46,6 +46,19 @@ def test_account_refresh_keeps_rows_of_latest_batch_per_key(spark):
     assert got == [(1, "202401", 2.0), (1, "202401", 2.0), (2, "2024-01", 4.0), (2, "202401", 3.0)]
 
 
+def test_stopped_load_merges_rows_committed_before(spark):
+    days = spark.range(6).selectExpr("id % 2 AS cust_id", "'202401' AS yymm", "id AS used_limit", "string(id) AS _batch")
+    target = _fresh()
+
+    def stopped(state, batch):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        incremental.apply_batches(spark, days, "_batch", target, stopped, 2, key_cols=["cust_id", "yymm"])
+    out = incremental.apply_batches(spark, days, "_batch", target, mart_jobs._batch_replace_merge, 2, key_cols=["cust_id", "yymm"])
+    assert sorted(r["used_limit"] for r in out.collect()) == [4, 5]
+
+
 def test_upsert_replaces_keys_and_keeps_repeats(spark):
     target = _fresh()
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
