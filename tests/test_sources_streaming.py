@@ -46,6 +46,22 @@ def test_account_refresh_keeps_rows_of_latest_batch_per_key(spark):
     assert got == [(1, "202401", 2.0), (1, "202401", 2.0), (2, "2024-01", 4.0), (2, "202401", 3.0)]
 
 
+def test_load_merges_once_however_many_commits_it_takes(spark):
+    days = spark.range(60).selectExpr("id % 7 AS cust_id", "'202401' AS yymm", "id AS used_limit", "lpad(id, 2, '0') AS _batch")
+    merged = []
+
+    def merge(state, batch):
+        merged.append(batch.count())
+        return mart_jobs._batch_replace_merge(state, batch)
+
+    target = _fresh()
+    load = lambda **kw: incremental.apply_batches(spark, days, "_batch", target, merge, 5, key_cols=["cust_id", "yymm"], **kw)
+    load(max_commits=4)
+    out = load()
+    assert merged == [20, 40]
+    assert sorted(r["used_limit"] for r in out.collect()) == list(range(53, 60))
+
+
 def test_stopped_load_merges_rows_committed_before(spark):
     days = spark.range(6).selectExpr("id % 2 AS cust_id", "'202401' AS yymm", "id AS used_limit", "string(id) AS _batch")
     target = _fresh()
