@@ -134,6 +134,14 @@ def weight_column(label: str, weights: Mapping) -> Column:
     return expr
 
 
+def bounded_partitions(df: DataFrame, part_rows: int = 1_000_000) -> DataFrame:
+    """``df``, dealt evenly into more partitions if they hold more than ``part_rows`` rows on average.
+
+    Compressed files give partitions of many rows, and an iterative fit keeps and reads each of them whole."""
+    parts = math.ceil(df.count() / part_rows)
+    return df if df.rdd.getNumPartitions() >= parts else df.repartition(parts)
+
+
 def gram_matrix(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
     """``X'X``, column sums and row count from one aggregate (NULL as 0)."""
     xs = [F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)) for c in cols]

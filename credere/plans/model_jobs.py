@@ -180,7 +180,8 @@ def kernel_svm(spark: SparkSession, data_dir: str, n_components: int = 200, seed
         return mapped.select("app_id", "label", array_to_vector("rff").alias("features"))
 
     w = M.balanced_weights(train, TARGET)
-    tr = fourier(train).withColumn("w", M.weight_column("label", {float(k): v for k, v in w.items()}))
+    # A mapped row takes 8 bytes per component, far more than in the mart.
+    tr = fourier(M.bounded_partitions(train, 20_000_000 // n_components)).withColumn("w", M.weight_column("label", {float(k): v for k, v in w.items()}))
     tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
     n = tr.count()
     svm = LinearSVC(regParam=1.0 / n, weightCol="w", maxIter=50, standardization=False).fit(tr)

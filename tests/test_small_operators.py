@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from credere.operators import combine, prepare, profile
+from credere.operators import combine, models, prepare, profile
 from credere.plans import mart_jobs
 from credere.plans.model_jobs import with_shadows
 from credere.sources.http import json_batches, post_batches, records_of
@@ -79,3 +79,12 @@ def test_shadow_copies_are_shuffled_in_partitions_of_bounded_size(spark):
     rows = shuffled.collect()
     assert sorted(r["sh_a"] for r in rows) == sorted(r["a"] for r in rows)
     assert sum(r["sh_a"] == r["a"] for r in rows) < 200
+
+
+def test_large_partitions_are_dealt_into_bounded_ones(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    assert models.bounded_partitions(rows, 500) is rows
+    dealt = models.bounded_partitions(rows, 100)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 110
+    assert sorted(r["id"] for r in dealt.collect()) == list(range(1000))
