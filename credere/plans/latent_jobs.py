@@ -46,7 +46,7 @@ def kmeans_centres(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
     filled = mart.select(*[F.coalesce(_value(c), F.lit(0.0)).alias(c) for c in BASE])
     vec = VectorAssembler(inputCols=BASE, outputCol="raw").transform(filled)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    scaled = scaled.select("features").cache()
+    scaled = M.bounded_partitions(scaled.select("features")).cache()
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9).fit(scaled)
     sizes = {r["prediction"]: r["n"] for r in model.transform(scaled).groupBy("prediction").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [
