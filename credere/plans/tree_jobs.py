@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from credere.operators import models as M
 from credere.operators import sampling
+from credere.operators.boosting import Boosting, fit_boosted
 from credere.operators.mart import dev_flag, model_features
 from credere.operators.trees import BoostedTrees, auc_by_trees, margins_by_trees, tree_contributions
 from credere.plans.common import applications_mart, mature_mart
@@ -42,16 +43,17 @@ def validation_history(spark: SparkSession, data_dir: str, trees: int = 100, n_f
     Each fold is scored by a model fitted on the others, with missing values as the others' medians."""
     rows = sampling.assign_folds(mature_mart(spark, data_dir), "app_id", TARGET, n_folds, seed=42).cache()
     work = work_dir(spark, "validation_history")
+    filled = _parallel(lambda fold: _filled(M.train_medians(rows.where(F.col("fold") != fold), FEATURES)), range(n_folds))
+
+    def others(fold: int) -> DataFrame:
+        return rows.where(F.col("fold") != fold).select(F.lit(fold).alias("model"), TARGET, *[c.alias(n) for n, c in filled[fold].items()])
+
+    models = fit_boosted(reduce(DataFrame.union, map(others, range(n_folds))), FEATURES, TARGET, dict.fromkeys(range(n_folds), Boosting(trees)))
 
     def scored(fold: int) -> DataFrame:
-        others = rows.where(F.col("fold") != fold)
-        medians = M.train_medians(others, FEATURES)
-        gbt = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.1, seed=42)
-        boosted = BoostedTrees.of(spark, M.classifier_pipeline(others, FEATURES, gbt, impute=medians).stages[-1], work)
-        held = margins_by_trees(rows.where(F.col("fold") == fold), TARGET, _filled(medians), boosted)
-        return held.withColumn("fold", F.lit(fold))
-
-    aucs = auc_by_trees(reduce(DataFrame.union, _parallel(scored, range(n_folds))), TARGET, ["fold"])
+        return margins_by_trees(rows.where(F.col("fold") == fold), TARGET, filled[fold], models[fold]).withColumn("fold", F.lit(fold))
+
+    aucs = auc_by_trees(reduce(DataFrame.union, map(scored, range(n_folds))), TARGET, ["fold"])
     history = aucs.groupBy("iteration").agg(F.round(F.avg("auc"), 6).alias("auc_mean"), F.round(F.stddev_pop("auc"), 6).alias("auc_std"))
     history.write.parquet(f"{work}/history")
     rows.unpersist()
