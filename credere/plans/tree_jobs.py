@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from credere.operators import models as M
 from credere.operators import sampling
 from credere.operators.boosting import Boosting, fit_boosted
 from credere.operators.mart import dev_flag, model_features
-from credere.operators.trees import BoostedTrees, auc_by_trees, margins_by_trees, tree_contributions
+from credere.operators.trees import auc_by_trees, margins_by_trees, tree_contributions
 from credere.plans.common import applications_mart, mature_mart
 from credere.plans.model_jobs import _parallel
 from credere.session import work_dir
@@ -30,11 +29,10 @@ def boosted_contributions(spark: SparkSession, data_dir: str, trees: int = 100)
 
     The model is fitted on labelled applications of the development period, with missing values as 0.
     Contributions are Shapley values of the margin; with the bias they add up to it."""
-    train = mature_mart(spark, data_dir).where(dev_flag())
-    gbt = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.1, seed=42)
-    model = M.classifier_pipeline(train, FEATURES, gbt, fill_missing=0.0).stages[-1]
-    boosted = BoostedTrees.of(spark, model, work_dir(spark, "contributions"))
-    return tree_contributions(applications_mart(spark, data_dir), "app_id", _filled(dict.fromkeys(FEATURES, 0.0)), boosted)
+    filled = _filled(dict.fromkeys(FEATURES, 0.0))
+    train = mature_mart(spark, data_dir).where(dev_flag()).select(F.lit(0).alias("model"), TARGET, *[c.alias(n) for n, c in filled.items()])
+    boosted = fit_boosted(train, FEATURES, TARGET, {0: Boosting(trees)})[0]
+    return tree_contributions(applications_mart(spark, data_dir), "app_id", filled, boosted)
 
 
 def validation_history(spark: SparkSession, data_dir: str, trees: int = 100, n_folds: int = 5) -> DataFrame:
