@@ -30,6 +30,7 @@ Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 #: Buckets of a new table. More buckets make small commits cheaper and full reads open more files.
 BUCKETS = 32
 _BUCKET = "_key_bucket"
+_BATCH, _COMMIT = "_batch_name", "_commit_number"
 
 
 class Ledger:
@@ -112,10 +113,15 @@ def apply_batches(
     keys = [r[0] for r in source.select(F.col(batch_col).cast("string")).distinct().collect()]
     pending = sorted(k for k in keys if k is not None and k not in done)
     groups = [pending[i : i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
-    for group in groups[:max_commits]:
+    groups = groups[:max_commits]
+    if groups:
+        # One pass over the source cuts it into the rows of each commit.
         rows = f"{target}/rows-{uuid.uuid4().hex[:12]}"
-        source.where(F.col(batch_col).cast("string").isin(group)).write.parquet(rows)
-        ledger.commit(group, _bucket_count(ledger, key_cols, buckets), ledger.folders(), [*ledger.waiting(), rows])
+        number = spark.createDataFrame([(b, i) for i, group in enumerate(groups) for b in group], f"{_BATCH} string, {_COMMIT} int")
+        cut = source.withColumn(_BATCH, F.col(batch_col).cast("string")).join(F.broadcast(number), _BATCH).drop(_BATCH)
+        cut.write.partitionBy(_COMMIT).parquet(rows)
+    for i, group in enumerate(groups):
+        ledger.commit(group, _bucket_count(ledger, key_cols, buckets), ledger.folders(), [*ledger.waiting(), f"{rows}/{_COMMIT}={i}"])
     if waiting := ledger.waiting():
         _merge_batch(ledger, [], spark.read.schema(source.schema).parquet(*waiting), merge, key_cols, buckets)
     table = ledger.table()

@@ -141,3 +141,18 @@ def test_stream_decisions_equal_batch_decisions(spark, tiny_dir):
     batch = sorted(tuple(r) for r in decide(apps).collect())
     assert sorted(tuple(r) for r in out.collect()) == batch
     assert again.count() == len(batch)
+
+
+def test_a_load_of_many_commits_reads_its_source_twice(spark, tmp_path):
+    """Once for the names of its batches and once for their rows, however many commits it takes."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days = spark.range(60).selectExpr("id", "cast(id % 12 AS string) AS day").mapInArrow(counted, "id long, day string")
+    out = incremental.apply_batches(spark, days, "day", str(tmp_path / "t"), lambda state, batch: batch if state is None else state.union(batch), batches_per_commit=1)
+    assert out.count() == 60
+    assert read.value == 120
