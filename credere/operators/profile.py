@@ -299,12 +299,18 @@ def variable_analysis(df: DataFrame, target: str) -> DataFrame:
         aggs.append(F.count(value).alias(f"count_{k}"))
         number = value.cast("double") if f.name in numbers else F.lit(None).cast("double")
         aggs += [fn(number).alias(f"{name}_{k}") for name, fn in (("mean", F.avg), ("sd", F.stddev_samp), ("min", F.min), ("max", F.max))]
-        # Two hashes stand for a value, so that long texts are not shuffled.
-        hashes = [F.when(value.isNotNull(), F.xxhash64(F.lit(seed), value)) for seed in (0, 1)]
-        aggs.append((F.lit(None).cast("long") if f.name in numbers else F.count_distinct(*hashes)).alias(f"unique_{k}"))
-        columns = [F.col(f"{name}_{k}").alias(name) for name in ("count", "mean", "sd", "min", "max", "unique")]
+        columns = [F.col(f"{name}_{k}").alias(name) for name in ("count", "mean", "sd", "min", "max")]
         parts.append(F.struct(F.lit(f.name).alias("column_name"), *columns))
     rows = df.agg(*aggs).select("rows", F.inline(F.array(*parts)))
+    # Apart from the sums, so that no distinct value carries those of all columns. Two hashes stand for a value.
+    texts = [f for f in fields if f.name not in numbers]
+    hashed = [F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).isNotNull().alias("present"), *[F.xxhash64(F.lit(seed), f.name).alias(f"h{seed}") for seed in (0, 1)]) for f in texts]
+    if texts:
+        values = df.select(F.inline(F.array(*hashed))).groupBy("column_name", "h0", "h1").agg(F.max(F.col("present").cast("long")).alias("present"))
+        rows = rows.join(values.groupBy("column_name").agg(F.sum("present").alias("unique")), "column_name", "left")
+        rows = rows.withColumn("unique", F.when(F.col("column_name").isin([f.name for f in texts]), F.coalesce("unique", F.lit(0))))
+    else:
+        rows = rows.withColumn("unique", F.lit(None).cast("long"))
     gaps = target_separation(df, numbers, target).select("column_name", "ks")
     missing = F.try_divide(F.col("rows") - F.col("count"), "rows")
     return rows.join(gaps, "column_name", "left").select(

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from credere.operators import monitoring
+from credere.operators import monitoring, profile
 from credere.operators.rules import Rule
 from credere.operators.strategy import Override
 from credere.plans import binning_jobs, profiling_jobs, rules_jobs, scoring_jobs
@@ -93,6 +93,14 @@ def test_variable_analysis(spark, tiny_dir):
             assert got["unique_count"] == values.nunique() and pd.isna(got["mean"])
 
 
+def test_variable_analysis_keeps_sums_apart_from_distinct_values(spark):
+    """Otherwise each distinct value would carry the sums of every column through a shuffle."""
+    table = spark.createDataFrame([(1.0, "a", None, 0), (2.0, "b", None, 1), (3.0, "b", None, 1)], "x double, s string, empty string, y int")
+    found = profile.variable_analysis(table, "y")
+    assert {r["column_name"]: r["unique_count"] for r in found.collect()} == {"x": None, "s": 2, "empty": 0}
+    assert "Expand" not in found._jdf.queryExecution().toString()
+
+
 #: Decisions, scores and labels made up for the test.
 SMALL = [
     (1, "m1", 10.0, 700.0, 0, "APPROVE", 5.0), (1, "m1", 20.0, 500.0, 1, "REJECT", 5.0), (1, "m2", 30.0, 500.0, None, "APPROVE", 9.0),
