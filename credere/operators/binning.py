@@ -249,7 +249,7 @@ def monotone_bins(df: DataFrame, col: str, target: str, max_bins: int = 20) -> D
     """The largest quantile bin count (``max_bins`` down to 1) whose bad rates are monotone.
 
     All candidate edges come from one quantile pass; every candidate binning is counted in one
-    aggregation over ``(k, bin)``. Output ``(k, bin, min, max, n, bad, bad_rate)``.
+    aggregation. Output ``(k, bin, min, max, n, bad, bad_rate)``.
     """
     probs = sorted({j / k for k in range(1, max_bins + 1) for j in range(k + 1)})
     vals = exact_quantiles(long_values(df, [col]), probs).get(col)
@@ -258,33 +258,28 @@ def monotone_bins(df: DataFrame, col: str, target: str, max_bins: int = 20) -> D
     at = dict(zip(probs, vals))
     cands = {k: Bins(col, tuple(dedupe_edges([at[j / k] for j in range(k + 1)]))) for k in range(1, max_bins + 1)}
     x = F.col(col).cast("double")
-    pairs = F.array(*[F.struct(F.lit(k).alias("k"), b.index(x).alias("bin")) for k, b in cands.items()])
-    long = df.where(x.isNotNull()).select(F.explode(pairs).alias("_p"), x.alias("value"), F.col(target).alias("_y"))
-    stats = (
-        long.groupBy("_p.k", "_p.bin")
-        .agg(
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("_y") == 1).alias("bad"),
-        )
-        .withColumn("bad_rate", F.col("bad") / F.col("n"))
+    # Rows are counted once, between all edges of all candidates; each such cell lies in one bin of every candidate.
+    edges = sorted({e for b in cands.values() for e in b.inner})
+    cells = (
+        df.where(x.isNotNull())
+        .groupBy(bin_index(x, edges).alias("cell"))
+        .agg(F.min(x).alias("min"), F.max(x).alias("max"), F.count(F.lit(1)).alias("n"), F.count_if(F.col(target) == 1).alias("bad"))
+        .orderBy("cell")
+        .collect()
     )
-    rows = stats.select("k", "bin", "bad_rate").collect()
-    by_k: dict[int, list[tuple[int, float]]] = {}
-    for r in rows:
-        by_k.setdefault(int(r["k"]), []).append((int(r["bin"]), float(r["bad_rate"])))
-    chosen = 1
+    rows = []
     for k in range(max_bins, 0, -1):
-        rates = [br for _, br in sorted(by_k.get(k, []))]
-        inc = all(a <= b for a, b in zip(rates, rates[1:]))
-        dec = all(a >= b for a, b in zip(rates, rates[1:]))
-        if inc or dec:
-            chosen = k
+        by_bin: dict[int, list] = {}
+        for r in cells:
+            by_bin.setdefault(1 + sum(e < r["min"] for e in cands[k].inner), []).append(r)
+        rows = []
+        for i, part in by_bin.items():
+            n, bad = sum(r["n"] for r in part), sum(r["bad"] for r in part)
+            rows.append((k, i, part[0]["min"], part[-1]["max"], n, bad, bad / n))
+        rates = [r[-1] for r in rows]
+        if rates in (sorted(rates), sorted(rates, reverse=True)):
             break
-    return stats.where(F.col("k") == chosen).select(
-        F.col("k").cast("int"), F.col("bin").cast("int"), "min", "max", "n", "bad", "bad_rate"
-    )
+    return df.sparkSession.createDataFrame(rows, "k int, bin int, min double, max double, n long, bad long, bad_rate double")
 
 
 _RANGE = re.compile(r"^\s*([\[(])\s*([^,]+?)\s*,\s*([^\])]+?)\s*([\])])\s*$")

@@ -43,3 +43,11 @@ def test_decline_reasons_are_the_greatest_losses(spark, small_dir):
             want |= {(r["app_id"], k, v, -loss) for k, (loss, v) in enumerate(losses[:4], 1) if loss < 0}
     got = binning_jobs.decline_reasons(spark, small_dir).collect()
     assert want and {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_monotone_bins_count_each_row_once(spark):
+    """Bad rates rise over two halves but not over thirds; rows are not copied for each number of bins."""
+    rows = [(float(x), int(x in (2, 9, 10, 11))) for x in range(12)]
+    found = binning.monotone_bins(spark.createDataFrame(rows, "x double, bad int"), "x", "bad", 3)
+    assert [tuple(r)[:6] for r in found.orderBy("bin").collect()] == [(2, 1, 0.0, 5.0, 6, 1), (2, 2, 6.0, 11.0, 6, 3)]
+    assert "Generate" not in found._jdf.queryExecution().toString()
